@@ -1,21 +1,29 @@
 """Window specifications over a symbol's ordered bars.
 
-Bars of one symbol are ordered by trade date, then close, then volume, so
-repeated symbol-days get a deterministic order.  A symbol's history is bounded
+Bars of one symbol are ordered by trade date, then close, then volume; rows
+that tie on all three are further ordered by open, high and low (NULLs first,
+NaN last), so repeated symbol-days always get the same order.  A symbol's history is bounded
 by the trading calendar (about 250 bars a year), so a per-symbol window
 partition stays small however many symbols the data holds.
 """
 
 from pyspark.sql import Window, WindowSpec
+from pyspark.sql import functions as F
 
 BAR_ORDER = ("trade_date", "close_price", "volume")
+TIE_BREAK = ("open_price", "high_price", "low_price")
 
 
-def symbol_window(key="symbol", order=BAR_ORDER) -> WindowSpec:
+def bar_order(order=BAR_ORDER, tie_break=TIE_BREAK):
+    """Sort expressions of the bar order, ascending with NULLs first."""
+    return [F.col(c).asc_nulls_first() for c in (*order, *tie_break)]
+
+
+def symbol_window(key="symbol", order=BAR_ORDER, tie_break=TIE_BREAK) -> WindowSpec:
     """Rows of one symbol in bar order."""
-    return Window.partitionBy(key).orderBy(*order)
+    return Window.partitionBy(key).orderBy(*bar_order(order, tie_break))
 
 
-def last_n(n: int, key="symbol", order=BAR_ORDER) -> WindowSpec:
+def last_n(n: int, key="symbol", order=BAR_ORDER, tie_break=TIE_BREAK) -> WindowSpec:
     """The last ``n`` rows up to and including the current one (fewer at the start)."""
-    return symbol_window(key, order).rowsBetween(-(n - 1), Window.currentRow)
+    return symbol_window(key, order, tie_break).rowsBetween(-(n - 1), Window.currentRow)

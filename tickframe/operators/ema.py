@@ -14,8 +14,9 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickframe.functions import BAR_ORDER
+from tickframe.functions import BAR_ORDER, TIE_BREAK
 
 # Ship this module's functions to Python workers by value, so workers need
 # only numpy and pandas, not this package on their path.
@@ -39,8 +40,29 @@ def ema(values: np.ndarray, period: int) -> np.ndarray:
     return out
 
 
+def _tie_break_columns():
+    """Per tie-break price: a class (NULL 0, number 1, NaN 2) and a NaN-free value.
+
+    pandas cannot tell NULL from NaN once both are NaN, so the ordering
+    classes are computed in Spark and sorted on in Python.
+    """
+    cols = []
+    for c in TIE_BREAK:
+        v = F.col(c)
+        cols.append(F.when(v.isNull(), 0).when(F.isnan(v), 2).otherwise(1).alias(f"_{c}_cls"))
+        cols.append(F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0)).alias(f"_{c}_val"))
+    return cols
+
+
+def bar_sort(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows in bar order: date, close, volume, then the tie-break classes and values."""
+    names = list(BAR_ORDER) + [f"_{c}_{part}" for c in TIE_BREAK for part in ("cls", "val")]
+    keys = [pdf[n].to_numpy() for n in reversed(names)]
+    return pdf.iloc[np.lexsort(keys)]
+
+
 def _macd_group(pdf: pd.DataFrame, fast: int, slow: int, signal: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(list(BAR_ORDER), kind="mergesort")
+    pdf = bar_sort(pdf)
     close = pdf["close_price"].to_numpy(dtype="float64")
     e_fast = ema(close, fast)
     e_slow = ema(close, slow)
@@ -65,7 +87,7 @@ def macd(clean: DataFrame, fast=12, slow=26, signal=9) -> DataFrame:
 
     Output columns keep the names ``ema_12``/``ema_26`` whatever the periods.
     """
-    rows = clean.select("symbol", "trade_date", "close_price", "volume")
+    rows = clean.select("symbol", *BAR_ORDER, *_tie_break_columns())
     return rows.groupBy("symbol").applyInPandas(
         lambda pdf: _macd_group(pdf, fast, slow, signal), schema=MACD_SCHEMA
     )

@@ -40,15 +40,7 @@ def rsi_extreme_runs(technical: DataFrame, labels=("OVERSOLD", "OVERBOUGHT")) ->
     """
     w = symbol_window()
     sig = F.col("rsi_signal")
-    starts = technical.select(
-        "symbol",
-        "trade_date",
-        "close_price",
-        "volume",
-        "rsi",
-        "rsi_signal",
-        F.coalesce(F.lag("rsi_signal").over(w) != sig, F.lit(True)).alias("_start"),
-    )
+    starts = technical.withColumn("_start", F.coalesce(F.lag("rsi_signal").over(w) != sig, F.lit(True)))
     numbered = starts.withColumn(
         "_run", F.sum(F.col("_start").cast("bigint")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )

@@ -82,14 +82,23 @@ def with_signals(df: DataFrame, tolerance=DEFAULT_TOLERANCE, rsi_bounds=(30.0, 7
     )
 
 
-def technical_indicators(clean: DataFrame, tolerance=DEFAULT_TOLERANCE) -> DataFrame:
-    """The 27-column technical table: clean bars plus moving averages, momentum, volatility, RSI and signals."""
-    out = with_moving_averages(clean)
+def technical_indicators(clean: DataFrame, tolerance=DEFAULT_TOLERANCE, with_bar_index=False) -> DataFrame:
+    """The 27-column technical table: clean bars plus moving averages, momentum, volatility, RSI and signals.
+
+    With ``with_bar_index`` a 28th column ``bar_index`` gives each row's
+    1-based position in its symbol's bar order, computed in the same window
+    pass, so rows that repeat a symbol-day can still be told apart by the
+    position their indicators were computed at.
+    """
+    out = clean
+    if with_bar_index:
+        out = out.withColumn("bar_index", F.row_number().over(symbol_window()))
+    out = with_moving_averages(out)
     out = with_price_change(out)
     out = with_rolling_volatility(out, 20)
     out = with_rsi(out, 14)
     out = with_signals(out, tolerance)
-    return out.select(*schemas.TECHNICAL_COLUMNS)
+    return out.select(*schemas.TECHNICAL_COLUMNS, *(["bar_index"] if with_bar_index else []))
 
 
 def with_custom_indicators(df: DataFrame, indicators: Mapping[str, Column]) -> DataFrame:

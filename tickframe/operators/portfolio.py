@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 
-_DATE_RUNNING = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _date_running():
+    """All dates up to and including the current one, in date order."""
+    return Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def portfolio_daily(technical: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def portfolio_daily(technical: DataFrame) -> DataFrame:
 
 def with_cumulative_return(daily: DataFrame, returns="avg_daily_return", base=100.0) -> DataFrame:
     """Running sum of daily mean returns (added, not compounded) and the index ``base * (1 + sum)``."""
-    return daily.withColumn("cumulative_return", F.sum(returns).over(_DATE_RUNNING)).withColumn(
+    return daily.withColumn("cumulative_return", F.sum(returns).over(_date_running())).withColumn(
         "portfolio_value_normalized", F.lit(base) * (F.lit(1.0) + F.col("cumulative_return"))
     )
 
@@ -100,7 +102,7 @@ def advance_decline(technical: DataFrame) -> DataFrame:
 def portfolio_drawdown(portfolio: DataFrame) -> DataFrame:
     """Drawdown of the portfolio index from its running peak."""
     v = F.col("portfolio_value_normalized")
-    peak = F.max(v).over(_DATE_RUNNING)
+    peak = F.max(v).over(_date_running())
     return (
         portfolio.select("trade_date", "portfolio_value_normalized")
         .withColumn("running_peak", peak)
@@ -121,7 +123,7 @@ def compounded_portfolio_index(portfolio: DataFrame, base=100.0) -> DataFrame:
     factor of 1.
     """
     r = F.col("avg_daily_return")
-    log_growth = F.sum(F.coalesce(F.log1p(r), F.lit(0.0))).over(_DATE_RUNNING)
+    log_growth = F.sum(F.coalesce(F.log1p(r), F.lit(0.0))).over(_date_running())
     return portfolio.select(
         "trade_date",
         "avg_daily_return",

@@ -34,20 +34,25 @@ def recent_portfolio(portfolio: DataFrame, k=5) -> DataFrame:
 
 
 def latest_signals_by_symbol(technical: DataFrame) -> DataFrame:
-    """Each symbol's last technical row (by date, close, volume) and whether it is on the latest market day.
+    """Each symbol's last technical row in bar order and whether it is on the latest market day.
 
-    A grouped ``max`` over a struct whose leading fields are the order key
-    picks the last row with partial aggregation, no per-symbol sort needed.
+    A grouped ``max`` over a struct led by the row's position picks the last
+    row with partial aggregation, no per-symbol sort.  The position is the
+    table's ``bar_index`` when present (exact even among repeated rows);
+    otherwise the bar order itself (NULL smallest, NaN largest).
     """
     fields = ["close_price", "ma_5", "ma_20", "ma_50", "rsi", "ma_signal", "rsi_signal", "trend_signal"]
-    last = F.max(F.struct("trade_date", "close_price", "volume", *fields[1:])).alias("last")
+    order = ["trade_date", "close_price", "volume", "open_price", "high_price", "low_price"]
+    if "bar_index" in technical.columns:
+        order = ["bar_index", *order]
+    last = F.max(F.struct(*order, *[f for f in fields if f not in order])).alias("last")
     per_symbol = technical.groupBy("symbol").agg(last)
-    market_last = technical.agg(F.max("trade_date").alias("market_last"))
-    return per_symbol.crossJoin(F.broadcast(market_last)).select(
+    market_last = technical.agg(F.max("trade_date")).scalar()
+    return per_symbol.select(
         "symbol",
         F.col("last.trade_date").alias("trade_date"),
         *[F.col(f"last.{c}").alias(c) for c in fields],
-        F.coalesce(F.col("last.trade_date") == F.col("market_last"), F.lit(False)).alias("is_current"),
+        F.coalesce(F.col("last.trade_date") == market_last, F.lit(False)).alias("is_current"),
     )
 
 

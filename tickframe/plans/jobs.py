@@ -248,7 +248,8 @@ def latest_indicators_job(spark, root):
 
 def latest_signals_by_symbol_job(spark, root):
     """Each symbol's latest indicators and signals."""
-    return reports.latest_signals_by_symbol(load_technical(spark, root))
+    technical = indicators.technical_indicators(load_clean(spark, root), with_bar_index=True)
+    return reports.latest_signals_by_symbol(technical)
 
 
 def daily_top_movers_job(spark, root):
@@ -380,8 +381,8 @@ def close_matrix_export_job(spark, root):
 def raw_bars_csv_roundtrip_job(spark, root):
     """Write raw bars as headed CSV and read them back with the declared schema."""
     path = f"{job_folder(spark, 'raw_csv', root)}/raw_stock_data"
-    sinks.write_csv_table(tables.read_raw_bars(spark, root), path)
-    return tables.read_raw_bars(spark, root, fmt="csv", path=path)
+    sinks.write_csv_table(tables.read_raw_bars(spark, root), path, null_value=sinks.DISTINCT_NULL)
+    return tables.read_raw_bars(spark, root, fmt="csv", path=path, null_value=sinks.DISTINCT_NULL)
 
 
 def clean_bar_store_job(spark, root):

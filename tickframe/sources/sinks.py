@@ -8,14 +8,14 @@ read-back with the declared schema returns the same values.
 from pyspark.sql import DataFrame, SparkSession
 
 # CSV options used for both writing and reading, so a round trip is lossless:
-# empty strings are written as "" and NULL as nothing; quotes are escaped by
-# doubling them; embedded newlines are allowed inside quoted fields.
+# with Spark's defaults an empty string is written as "" and NULL as nothing;
+# quotes are escaped by doubling them; leading and trailing spaces are kept;
+# embedded newlines are allowed inside quoted fields.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": None,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -28,8 +28,17 @@ CSV_OPTIONS = {
 }
 
 
-def _csv_options(mode: str):
+# Token for NULL when NULL and the empty string must stay distinct.  Spark's
+# CSV reader reads both an empty field and a quoted empty field as NULL when
+# NULL is written as nothing, so a lossless round trip writes NULL as this
+# token instead (a text value equal to the token itself would read as NULL).
+DISTINCT_NULL = "\\N"
+
+
+def _csv_options(mode: str, null_value=None):
     opts = {k: v for k, v in CSV_OPTIONS.items() if v is not None}
+    if null_value is not None:
+        opts["nullValue"] = null_value
     if mode == "write":
         opts.pop("multiLine", None)
         opts["quoteAll"] = "false"
@@ -41,13 +50,15 @@ def write_csv_table(
     path: str,
     sort_by=None,
     single_file: bool = False,
+    null_value=None,
 ) -> None:
     """Write ``df`` as headed CSV under ``path``, replacing earlier output.
 
     ``sort_by`` orders the rows.  With ``single_file`` the rows are range
     partitioned into one task and written as one part file; otherwise the
     output is range partitioned on the sort key so every part file is sorted
-    and the parts are in key order.
+    and the parts are in key order.  ``null_value`` (e.g. :data:`DISTINCT_NULL`)
+    writes NULL as a token so empty strings and NULL read back distinct.
     """
     out = df
     if single_file:
@@ -56,14 +67,14 @@ def write_csv_table(
             out = out.sortWithinPartitions(*sort_by)
     elif sort_by:
         out = out.orderBy(*sort_by)
-    out.write.mode("overwrite").options(**_csv_options("write")).csv(path)
+    out.write.mode("overwrite").options(**_csv_options("write", null_value)).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema, null_value=None) -> DataFrame:
     """Read headed CSV written by :func:`write_csv_table` with a declared schema (no inference)."""
     return (
         spark.read.schema(schema)
-        .options(**_csv_options("read"))
+        .options(**_csv_options("read", null_value))
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)

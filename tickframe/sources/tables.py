@@ -22,12 +22,14 @@ def read_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def read_raw_bars(spark: SparkSession, root: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
+def read_raw_bars(
+    spark: SparkSession, root: str, fmt: str = "parquet", path: str | None = None, null_value=None
+) -> DataFrame:
     """Staged raw bars (text Date) from Parquet, or from headed CSV with ``fmt='csv'``."""
     if fmt == "csv":
         from tickframe.sources.sinks import read_csv_table
 
-        return read_csv_table(spark, path or root, schemas.RAW_BARS)
+        return read_csv_table(spark, path or root, schemas.RAW_BARS, null_value=null_value)
     return spark.read.schema(schemas.RAW_BARS).parquet(path or table_path(root, "raw_bars"))
 
 
