@@ -18,7 +18,8 @@ def parse_iso_date(c) -> Column:
     """The DATE named by the text, or NULL when the text is not a valid ISO day."""
     c = as_col(c)
     shaped = (F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN)
-    return F.when(shaped, F.try_to_date(c, "yyyy-MM-dd"))
+    # Once the shape is checked, a cast validates the calendar day (NULL for 2019-02-30).
+    return F.when(shaped, c.try_cast("date"))
 
 
 def is_iso_date(c) -> Column:

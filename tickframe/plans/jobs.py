@@ -395,7 +395,7 @@ def clean_bar_store_job(spark, root):
 def dashboard_export_job(spark, root):
     """Publish the four dashboard datasets from the raw bars; rows written per dataset."""
     out = job_folder(spark, "dashboard", root)
-    return dashboard.export_dashboard_tables(spark, tables.read_raw_bars(spark, root), out, single_file=True)
+    return dashboard.export_dashboard_tables(spark, tables.read_raw_bars(spark, root), out)
 
 
 def end_to_end_refresh_job(spark, root):

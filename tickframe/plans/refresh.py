@@ -19,7 +19,7 @@ from tickframe import schemas
 from tickframe.plans import dashboard
 
 
-def end_to_end_refresh(spark: SparkSession, root: str, out: str, single_file: bool = True) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, root: str, out: str, single_file=dashboard.SMALL_DATASETS) -> DataFrame:
     """Run staging and publishing; one row per dataset written with its row count."""
     from tickframe.plans.jobs import stage_and_write
 

@@ -97,13 +97,17 @@ def start_bar_ingest(
     with_totals: bool = True,
     available_now: bool = True,
 ):
-    """Start the ingestion stream over ``source_dir`` (files matching ``file_pattern``).
+    """Start the ingestion stream over ``source_dir`` (files matching ``file_pattern``, in any sub-folder).
 
     State, checkpoint and tables live under ``folder``.  Returns the
     ``StreamingQuery``; with ``available_now`` it processes what has landed
     and stops.
     """
-    reader = spark.readStream.schema(schemas.BAR_REVISIONS).option("pathGlobFilter", file_pattern)
+    reader = (
+        spark.readStream.schema(schemas.BAR_REVISIONS)
+        .option("pathGlobFilter", file_pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
