@@ -660,6 +660,20 @@ SELECT sector, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS n_bars, co
 FROM clean GROUP BY sector, year
 """
 
+INDUSTRY_RETURN_CORRELATION_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+r AS (
+  SELECT symbol, industry, trade_date, avg(daily_return) AS ret FROM clean
+  WHERE daily_return IS NOT NULL AND industry IS NOT NULL GROUP BY symbol, industry, trade_date
+)
+SELECT a.industry, a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_common_dates,
+       CASE WHEN var_pop(a.ret) > 0 AND var_pop(b.ret) > 0 THEN greatest(-1.0, least(1.0, corr(a.ret, b.ret))) END
+         AS correlation
+FROM r a JOIN r b ON a.industry = b.industry AND a.trade_date = b.trade_date AND a.symbol < b.symbol
+GROUP BY a.industry, a.symbol, b.symbol
+HAVING count(*) >= 20
+"""
+
 # Queries whose result this SQL states exactly, by job name.
 REFERENCE_SQL = {
     "clean_bars": CLEAN_BARS_SQL,
@@ -713,4 +727,5 @@ REFERENCE_SQL = {
     "merge_vendor_fetch": MERGE_VENDOR_FETCH_SQL,
     "raw_bars_csv_roundtrip": "SELECT * FROM raw_bars",
     "clean_bar_store": CLEAN_BARS_SQL,
+    "industry_return_correlation": INDUSTRY_RETURN_CORRELATION_SQL,
 }
