@@ -99,7 +99,7 @@ def test_incremental_refresh_equals_full_recompute(spark, scratch):
     revisions = tables.read_bar_revisions(spark, root)
     store = os.path.join(scratch, "technical")
     write_technical_store(technical_indicators(clean), store)
-    apply_revisions(spark, store, clean, revisions)
+    apply_revisions(spark, store, revisions)
     got = read_technical_store(spark, store)
     full = technical_indicators(merged_clean_bars(clean, revisions))
     assert_same_rows(spark_rows(got), spark_rows(full))

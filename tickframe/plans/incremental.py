@@ -1,14 +1,19 @@
 """Incremental refresh of a stored technical table after bar revisions.
 
-The technical table is stored partitioned by symbol.  After merging new and
-corrected bars, only symbols with a revised or inserted bar change, and of
-those only the rows from their earliest changed trade date on.  Indicators
-look back at most 50 rows (``ma_50``; RSI needs 15 closes, volatility 20
-returns), so each affected symbol is recomputed from 50 rows before its first
-changed row; its earlier stored rows are kept as they are.  The affected
-symbols' partitions are then replaced in place with dynamic partition
-overwrite; other symbols' files are not touched.  The result equals a full
-recompute over the merged bars.
+The technical table is stored partitioned by ``bucket`` (a hash of the
+symbol) and ``year`` of the trade date, so a day's deliveries, which touch
+recent days of many symbols, rewrite only the recent-year partitions of the
+buckets involved; older history is neither recomputed nor rewritten.
+
+For every symbol with a revised or inserted bar, only rows from its earliest
+changed trade date on can change.  Indicators look back at most 50 rows
+(``ma_50``; RSI needs 15 closes, volatility 20 returns), so the symbol's
+last 50 stored rows before that date are taken from the store as warm-up, the
+revisions are merged into the rows from the date on, and the indicators are
+recomputed over warm-up plus tail.  The touched partitions are then replaced
+in place with dynamic partition overwrite: their unaffected rows are kept as
+stored and the recomputed rows take the place of the old ones.  The result
+equals a full recompute over the merged bars.
 """
 
 from pyspark import StorageLevel
@@ -16,15 +21,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions import symbol_window
-from tickframe.operators.clean import clean_bars, with_bar_measures
+from tickframe.functions import BAR_ORDER, TIE_BREAK
+from tickframe.operators.clean import with_bar_measures
 from tickframe.operators.indicators import technical_indicators
+from tickframe.operators.ingest import maybe_broadcast
 from tickframe.operators.revisions import latest_usable_revisions, revision_upsert
-from tickframe.sources import sinks, tables
+from tickframe.sources import tables
 
 # Rows of history the indicators look back over, current row excluded.
 LOOKBACK_ROWS = 50
 
+# Hash buckets of symbols in the store layout; raise it with the number of symbols.
+DEFAULT_BUCKETS = 32
+
+LAYOUT = ["bucket", "year"]
+
+
+def with_layout(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add the store's partition columns: symbol bucket and trade-date year."""
+    return df.withColumns(
+        {
+            "bucket": F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"),
+            "year": F.year("trade_date").cast("int"),
+        }
+    )
+
+
+def write_technical_store(technical: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store the technical table partitioned by (bucket, year), replacing all earlier content."""
+    (
+        with_layout(technical, buckets)
+        .repartition(*LAYOUT)
+        .write.mode("overwrite")
+        .partitionBy(*LAYOUT)
+        .parquet(path)
+    )
+
+
+def read_technical_store(spark: SparkSession, path: str, with_partitions: bool = False) -> DataFrame:
+    stored = spark.read.parquet(path)
+    return stored if with_partitions else stored.select(*schemas.TECHNICAL_COLUMNS)
+
+
+def changed_from(revisions: DataFrame) -> DataFrame:
+    """Per symbol, the earliest trade date with a usable revision (revised or inserted)."""
+    return latest_usable_revisions(revisions).groupBy("symbol").agg(F.min("trade_date").alias("first_change"))
+
 
 def merged_clean_bars(clean: DataFrame, revisions: DataFrame) -> DataFrame:
     """Clean bars after the revision upsert, with metadata and per-bar measures (13 columns)."""
@@ -37,69 +79,49 @@ def merged_clean_bars(clean: DataFrame, revisions: DataFrame) -> DataFrame:
     return with_bar_measures(upserted.join(meta, "symbol", "left")).select(*schemas.CLEAN_COLUMNS)
 
 
-def changed_from(revisions: DataFrame) -> DataFrame:
-    """Per symbol, the earliest trade date with a usable revision (revised or inserted)."""
-    return latest_usable_revisions(revisions).groupBy("symbol").agg(F.min("trade_date").alias("first_change"))
-
-
-def refreshed_rows(stored: DataFrame, merged: DataFrame, first_change: DataFrame) -> DataFrame:
-    """New technical rows of every affected symbol: kept stored rows before the change, recomputed from it on."""
-    bars = merged.join(first_change, "symbol")
-    w = symbol_window()
-    ranked = bars.withColumn("_pos", F.row_number().over(w))
-    first_pos = F.min(F.when(F.col("trade_date") >= F.col("first_change"), F.col("_pos"))).over(
-        Window.partitionBy("symbol")
+def recomputed_rows(stored: DataFrame, revisions: DataFrame, first_change: DataFrame) -> DataFrame:
+    """Technical rows from each affected symbol's first change on, after merging the revisions."""
+    bars = stored.select(*schemas.CLEAN_COLUMNS).join(maybe_broadcast(first_change), "symbol")
+    # Latest warm-up rows first: descending bar order (NULLs last mirrors ascending NULLs first).
+    desc = [F.col(c).desc_nulls_last() for c in (*BAR_ORDER, *TIE_BREAK)]
+    before = bars.where(F.col("trade_date") < F.col("first_change"))
+    warm = before.withColumn("_r", F.row_number().over(Window.partitionBy("symbol").orderBy(*desc))).where(
+        F.col("_r") <= LOOKBACK_ROWS
     )
-    warm = ranked.withColumn("_first_pos", first_pos).where(F.col("_pos") >= F.col("_first_pos") - LOOKBACK_ROWS)
-    recomputed = (
-        technical_indicators(warm.select(*schemas.CLEAN_COLUMNS, "first_change"))
-        .join(first_change, "symbol")
+    tail = bars.where(F.col("trade_date") >= F.col("first_change"))
+    window_bars = warm.select(*schemas.CLEAN_COLUMNS).unionByName(tail.select(*schemas.CLEAN_COLUMNS))
+    merged = merged_clean_bars(window_bars, revisions)
+    return (
+        technical_indicators(merged)
+        .join(maybe_broadcast(first_change), "symbol")
         .where(F.col("trade_date") >= F.col("first_change"))
         .select(*schemas.TECHNICAL_COLUMNS)
     )
-    kept = (
-        stored.join(first_change, "symbol")
-        .where(F.col("trade_date") < F.col("first_change"))
-        .select(*schemas.TECHNICAL_COLUMNS)
-    )
-    return kept.unionByName(recomputed)
-
-
-def write_technical_store(technical: DataFrame, path: str) -> None:
-    """Store the technical table partitioned by symbol, replacing all earlier content."""
-    sinks.write_partitioned_store(technical, path, key="symbol")
 
 
-def read_technical_store(spark: SparkSession, path: str) -> DataFrame:
-    schema = technical_schema()
-    return sinks.read_partitioned_store(spark, path, schema).select(*schemas.TECHNICAL_COLUMNS)
-
-
-def technical_schema():
-    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
-
-    extra = [
-        StructField(c, StringType() if c.endswith("signal") else DoubleType(), True) for c in schemas.TECHNICAL_EXTRA
-    ]
-    return StructType(list(schemas.CLEAN_BARS.fields) + extra)
-
-
-def apply_revisions(spark: SparkSession, store: str, clean: DataFrame, revisions: DataFrame) -> None:
+def apply_revisions(spark: SparkSession, store: str, revisions: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Update the stored technical table in place for the given revisions.
 
-    The new partitions are checkpointed first (in the cluster's checkpoint
-    folder) so the write does not read the partitions it replaces.
+    The replacement partitions are checkpointed first (to the cluster's
+    checkpoint folder) so the overwrite never reads the files it replaces.
     """
     first_change = changed_from(revisions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        merged = merged_clean_bars(clean, revisions)
-        stored = read_technical_store(spark, store)
-        rows = refreshed_rows(stored, merged, first_change).checkpoint(eager=True)
+        stored = read_technical_store(spark, store, with_partitions=True)
+        fresh = with_layout(recomputed_rows(stored, revisions, first_change), buckets)
+        touched = fresh.select(*LAYOUT).distinct()
+        kept = (
+            stored.join(F.broadcast(touched), LAYOUT, "left_semi")
+            .join(maybe_broadcast(first_change), "symbol", "left")
+            .where(F.col("first_change").isNull() | (F.col("trade_date") < F.col("first_change")))
+            .select(*schemas.TECHNICAL_COLUMNS, *LAYOUT)
+        )
+        replacement = kept.unionByName(fresh.select(*schemas.TECHNICAL_COLUMNS, *LAYOUT)).checkpoint(eager=True)
         (
-            rows.repartition("symbol")
+            replacement.repartition(*LAYOUT)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("symbol")
+            .partitionBy(*LAYOUT)
             .parquet(store)
         )
     finally:
@@ -108,8 +130,9 @@ def apply_revisions(spark: SparkSession, store: str, clean: DataFrame, revisions
 
 def incremental_indicator_refresh(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Build the stored technical table from the staged bars, apply the deliveries incrementally, return it."""
-    clean = clean_bars(tables.read_raw_bars(spark, root))
+    from tickframe.operators.clean import clean_bars
+
     store = f"{folder}/stock_technical_data"
-    write_technical_store(technical_indicators(clean), store)
-    apply_revisions(spark, store, clean, tables.read_bar_revisions(spark, root))
+    write_technical_store(technical_indicators(clean_bars(tables.read_raw_bars(spark, root))), store)
+    apply_revisions(spark, store, tables.read_bar_revisions(spark, root))
     return read_technical_store(spark, store)
