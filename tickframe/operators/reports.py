@@ -59,31 +59,40 @@ def latest_signals_by_symbol(technical: DataFrame) -> DataFrame:
 def daily_top_movers(clean: DataFrame, k=5) -> DataFrame:
     """Per trading day, the k biggest intraday gainers and losers by open-to-close return.
 
-    Ranked with ``row_number`` filtered to ``<= k``, which Spark plans as a
-    per-partition group limit before the full window, so each task keeps
-    only k rows per day and direction.
+    Both rankings share one shuffle on ``trade_date`` (a day holds one row per
+    traded symbol); each row is then emitted once per ranking it makes the
+    top k of.  Ties go to the smaller symbol, then the higher close.
     """
     rows = clean.where(F.col("daily_return").isNotNull()).select(
         "trade_date", "symbol", "daily_return", "close_price", "volume"
     )
-    out = None
-    for direction, ret_order in (("gainer", F.col("daily_return").desc()), ("loser", F.col("daily_return").asc())):
-        w = Window.partitionBy("trade_date").orderBy(ret_order, F.col("symbol").asc(), F.col("close_price").desc())
-        ranked = (
-            rows.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select(
-                "trade_date",
-                F.lit(direction).alias("direction"),
-                F.col("rank").cast("int").alias("rank"),
-                "symbol",
-                "daily_return",
-                "close_price",
-                "volume",
-            )
+    tie = [F.col("symbol").asc(), F.col("close_price").desc()]
+    by_day = Window.partitionBy("trade_date")
+    ranked = rows.withColumns(
+        {
+            "_rg": F.row_number().over(by_day.orderBy(F.col("daily_return").desc(), *tie)),
+            "_rl": F.row_number().over(by_day.orderBy(F.col("daily_return").asc(), *tie)),
+        }
+    ).where((F.col("_rg") <= k) | (F.col("_rl") <= k))
+    both = F.explode(
+        F.array(
+            F.struct(F.lit("gainer").alias("direction"), F.col("_rg").alias("rank")),
+            F.struct(F.lit("loser").alias("direction"), F.col("_rl").alias("rank")),
         )
-        out = ranked if out is None else out.unionByName(ranked)
-    return out
+    ).alias("_d")
+    return (
+        ranked.select("*", both)
+        .where(F.col("_d.rank") <= k)
+        .select(
+            "trade_date",
+            F.col("_d.direction").alias("direction"),
+            F.col("_d.rank").cast("int").alias("rank"),
+            "symbol",
+            "daily_return",
+            "close_price",
+            "volume",
+        )
+    )
 
 
 def symbol_coverage(clean: DataFrame) -> DataFrame:

@@ -31,8 +31,9 @@ from tickframe.sources import tables
 # Rows of history the indicators look back over, current row excluded.
 LOOKBACK_ROWS = 50
 
-# Hash buckets of symbols in the store layout; raise it with the number of symbols.
-DEFAULT_BUCKETS = 32
+# Hash buckets of symbols in the store layout.  Raise it with the number of symbols (a few
+# hundred symbols per bucket keeps files large); a store must always be used with the same value.
+DEFAULT_BUCKETS = 8
 
 LAYOUT = ["bucket", "year"]
 
