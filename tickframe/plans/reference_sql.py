@@ -729,3 +729,101 @@ REFERENCE_SQL = {
     "clean_bar_store": CLEAN_BARS_SQL,
     "industry_return_correlation": INDUSTRY_RETURN_CORRELATION_SQL,
 }
+
+
+def _from(source_sql: str, name: str, columns: str) -> str:
+    return f"WITH {name} AS ({source_sql}) SELECT {columns} FROM {name}"
+
+
+_VENDOR_RAW_SQL = f"""
+SELECT {_valid_date('v.date')} AS "Date", v.open AS "Open", v.high AS "High", v.low AS "Low",
+       v.close AS "Close", v.volume AS "Volume", v.symbol AS "Symbol",
+       CASE WHEN m.symbol IS NULL THEN v.symbol ELSE m.name END AS "Company_Name",
+       CASE WHEN m.symbol IS NULL THEN 'Unknown' ELSE m.sector END AS "Sector",
+       CASE WHEN m.symbol IS NULL THEN 'Unknown' ELSE m.industry END AS "Industry"
+FROM vendor_series v LEFT JOIN company_metadata m ON m.symbol = v.symbol
+WHERE {_valid_date('v.date')} IS NOT NULL
+"""
+
+_CLOSE_SERIES_SQL = f"""
+WITH req AS (SELECT symbol, min(requested_order) AS requested_order FROM symbol_universe GROUP BY symbol),
+per_day AS (
+  SELECT v.symbol, req.requested_order, {_valid_date('v.date')} AS date, max(v.close) AS close
+  FROM vendor_series v JOIN req ON req.symbol = v.symbol
+  WHERE {_valid_date('v.date')} IS NOT NULL
+  GROUP BY v.symbol, req.requested_order, date
+)
+SELECT symbol, requested_order, date, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM per_day
+) WHERE rn <= 100
+"""
+
+_RISK_STATS_COLUMNS = (
+    "symbol, company_name, sector, avg_daily_return, volatility, min_price_period, max_price_period, "
+    "avg_daily_volume"
+)
+
+# Single pipeline steps whose result this SQL states exactly, by job name.
+STEP_SQL = {
+    "select_universe": "SELECT * FROM vendor_series WHERE symbol IN (SELECT symbol FROM symbol_universe)",
+    "normalize_columns": 'SELECT symbol AS "Symbol", date AS "Date", open AS "Open", high AS "High", '
+    'low AS "Low", close AS "Close", volume AS "Volume" FROM vendor_series',
+    "require_columns": 'SELECT date AS "Date", open AS "Open", high AS "High", low AS "Low", close AS "Close", '
+    'volume AS "Volume", symbol AS "Symbol" FROM vendor_series',
+    "parse_dates": f"SELECT symbol, date, {_valid_date('date')} AS trade_date FROM vendor_series",
+    "enrich_metadata": _VENDOR_RAW_SQL,
+    "order_raw_columns": STAGE_VENDOR_SERIES_SQL,
+    "lookback": f"""WITH s AS ({STAGE_VENDOR_SERIES_SQL})
+SELECT * EXCLUDE (dr) FROM (SELECT *, dense_rank() OVER (PARTITION BY "Symbol" ORDER BY "Date" DESC) AS dr FROM s)
+WHERE dr <= 100""",
+    "union_series": f"""SELECT {_valid_date('"Date"')} AS "Date", "Open", "High", "Low", "Close", "Volume", "Symbol",
+  "Company_Name", "Sector", "Industry" FROM raw_bars WHERE {_valid_date('"Date"')} IS NOT NULL
+UNION ALL {STAGE_VENDOR_SERIES_SQL}""",
+    "close_series": _CLOSE_SERIES_SQL,
+    "filter_valid_bars": f"""SELECT * FROM raw_bars
+WHERE {_valid_date('"Date"')} IS NOT NULL AND {_usable('"Close"')} AND {_usable('"Volume"')}""",
+    "cast_bars": _from(
+        CLEAN_BARS_SQL,
+        "clean",
+        "trade_date, open_price, high_price, low_price, close_price, volume, symbol, company_name, sector, industry",
+    ),
+    "intraday_return": _from(CLEAN_BARS_SQL, "clean", "symbol, trade_date, open_price, close_price, daily_return"),
+    "price_range": _from(CLEAN_BARS_SQL, "clean", "symbol, trade_date, high_price, low_price, price_range"),
+    "price_range_pct": _from(
+        CLEAN_BARS_SQL, "clean", "symbol, trade_date, high_price, low_price, open_price, price_range_pct"
+    ),
+    "moving_averages": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, close_price, ma_5, ma_20, ma_50"),
+    "price_change": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, close_price, price_change_1d"),
+    "price_change_pct": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, close_price, price_change_pct_1d"),
+    "rolling_volatility": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, daily_return, volatility_20d"),
+    "gain_loss": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, price_change_1d, price_gain, price_loss"),
+    "average_gain_loss": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, avg_gain_14, avg_loss_14"),
+    "rsi": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, avg_gain_14, avg_loss_14, rsi"),
+    "ma_signal": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, close_price, ma_20, ma_signal"),
+    "rsi_signal": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, rsi, rsi_signal"),
+    "trend_signal": _from(TECHNICAL_INDICATORS_SQL, "t", "symbol, trade_date, ma_5, ma_20, ma_50, trend_signal"),
+    "sort_chronological": TECHNICAL_INDICATORS_SQL,
+    "portfolio_daily": _from(
+        PORTFOLIO_PERFORMANCE_SQL,
+        "p",
+        "trade_date, avg_portfolio_price, total_volume, avg_daily_return, portfolio_volatility, active_stocks, avg_rsi",
+    ),
+    "cumulative_return": _from(PORTFOLIO_PERFORMANCE_SQL, "p", "trade_date, avg_daily_return, cumulative_return"),
+    "portfolio_index": _from(PORTFOLIO_PERFORMANCE_SQL, "p", "trade_date, cumulative_return, portfolio_value_normalized"),
+    "market_averages": _from(
+        DAILY_MARKET_SUMMARY_SQL, "m", "trade_date, market_avg_price, market_avg_volume, market_avg_rsi, stocks_traded"
+    ),
+    "signal_breadth": _from(
+        DAILY_MARKET_SUMMARY_SQL, "m", "trade_date, buy_signals, sell_signals, oversold_count, overbought_count"
+    ),
+    "symbol_risk_stats": _from(RISK_METRICS_SQL, "r", _RISK_STATS_COLUMNS),
+    "latest_price": _from(RISK_METRICS_SQL, "r", "symbol, current_price"),
+    "annualized_return": _from(RISK_METRICS_SQL, "r", "symbol, avg_daily_return, annualized_return"),
+    "annualized_volatility": _from(RISK_METRICS_SQL, "r", "symbol, volatility, annualized_volatility"),
+    "sharpe_ratio": _from(RISK_METRICS_SQL, "r", "symbol, annualized_return, annualized_volatility, sharpe_ratio"),
+    "period_price_range": _from(RISK_METRICS_SQL, "r", "symbol, min_price_period, max_price_period, price_range_pct"),
+    "risk_category": _from(RISK_METRICS_SQL, "r", "symbol, annualized_volatility, risk_category"),
+    "performance_category": _from(RISK_METRICS_SQL, "r", "symbol, annualized_return, performance_category"),
+    "sink_raw_bars": STAGE_VENDOR_SERIES_SQL,
+    "sink_single_csv": RISK_METRICS_SQL,
+}

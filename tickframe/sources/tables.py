@@ -45,8 +45,10 @@ def read_vendor_landing(spark: SparkSession, path: str, fmt: str = "csv") -> Dat
     """
     reader = spark.read.schema(schemas.VENDOR_SERIES).option("basePath", path)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+        df = reader.option("header", True).csv(path)
+    else:
+        df = reader.format(fmt).load(path)
+    return df.select(*schemas.VENDOR_SERIES.fieldNames())
 
 
 def read_company_metadata(spark: SparkSession, root: str) -> DataFrame:
