@@ -674,6 +674,41 @@ GROUP BY a.industry, a.symbol, b.symbol
 HAVING count(*) >= 20
 """
 
+VENDOR_RECONCILIATION_SQL = f"""
+WITH r AS (
+  SELECT "Symbol" AS symbol, {_valid_date('"Date"')} AS trade_date, "Close" AS close, "Open" AS open,
+         "Volume" AS volume
+  FROM raw_bars WHERE {_valid_date('"Date"')} IS NOT NULL
+),
+v AS (
+  SELECT symbol, {_valid_date('date')} AS trade_date, close, open, volume
+  FROM vendor_series WHERE {_valid_date('date')} IS NOT NULL
+),
+rs AS (
+  SELECT symbol, trade_date, count(*) > 1 AS conflict, any_value(close) AS close, any_value(open) AS open,
+         any_value(volume) AS volume
+  FROM (SELECT DISTINCT * FROM r) GROUP BY symbol, trade_date
+),
+vs AS (
+  SELECT symbol, trade_date, count(*) > 1 AS conflict, any_value(close) AS close, any_value(open) AS open,
+         any_value(volume) AS volume
+  FROM (SELECT DISTINCT * FROM v) GROUP BY symbol, trade_date
+),
+j AS (
+  SELECT rs.symbol, rs.trade_date, rs.conflict AS rc, vs.conflict AS vc,
+         rs.close AS r_close, vs.close AS v_close, rs.volume AS r_volume, vs.volume AS v_volume,
+         (rs.close IS DISTINCT FROM vs.close OR coalesce(isnan(rs.close) OR isnan(vs.close), false)
+          OR rs.open IS DISTINCT FROM vs.open OR coalesce(isnan(rs.open) OR isnan(vs.open), false)
+          OR rs.volume IS DISTINCT FROM vs.volume OR coalesce(isnan(rs.volume) OR isnan(vs.volume), false)) AS mism
+  FROM rs JOIN vs USING (symbol, trade_date)
+)
+SELECT symbol, trade_date,
+       CASE WHEN NOT rc THEN r_close END AS raw_close, CASE WHEN NOT vc THEN v_close END AS vendor_close,
+       CASE WHEN NOT rc THEN r_volume END AS raw_volume, CASE WHEN NOT vc THEN v_volume END AS vendor_volume,
+       CASE WHEN rc THEN 'conflict_raw' WHEN vc THEN 'conflict_vendor' ELSE 'mismatch' END AS status
+FROM j WHERE rc OR vc OR mism
+"""
+
 # Queries whose result this SQL states exactly, by job name.
 REFERENCE_SQL = {
     "clean_bars": CLEAN_BARS_SQL,
@@ -728,6 +763,7 @@ REFERENCE_SQL = {
     "raw_bars_csv_roundtrip": "SELECT * FROM raw_bars",
     "clean_bar_store": CLEAN_BARS_SQL,
     "industry_return_correlation": INDUSTRY_RETURN_CORRELATION_SQL,
+    "vendor_reconciliation": VENDOR_RECONCILIATION_SQL,
 }
 
 
