@@ -30,6 +30,11 @@ def portfolio_daily(technical: DataFrame) -> DataFrame:
     )
 
 
+def daily_mean_return(bars: DataFrame) -> DataFrame:
+    """Per date: the equal-weight mean of the bars' daily returns (the portfolio's daily return)."""
+    return bars.groupBy("trade_date").agg(F.avg("daily_return").alias("avg_daily_return"))
+
+
 def with_cumulative_return(daily: DataFrame, returns="avg_daily_return", base=100.0) -> DataFrame:
     """Running sum of daily mean returns (added, not compounded) and the index ``base * (1 + sum)``."""
     return daily.withColumn("cumulative_return", F.sum(returns).over(_date_running())).withColumn(

@@ -222,8 +222,7 @@ def symbol_max_drawdown_job(spark, root):
 def symbol_beta_job(spark, root):
     """Beta and correlation of each symbol against the portfolio."""
     c = load_clean(spark, root)
-    daily = portfolio.portfolio_daily(c.withColumn("rsi", F.lit(None).cast("double")))
-    return attribution.symbol_beta(c, daily)
+    return attribution.symbol_beta(c, portfolio.daily_mean_return(c))
 
 
 def symbol_return_contribution_job(spark, root):
