@@ -41,10 +41,9 @@ def latest_usable_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def revision_upsert(clean: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Clean bars with the latest usable delivery replacing every bar of its key and new keys inserted."""
-    latest = latest_usable_revisions(revisions)
-    replaced = latest.select(
+def revision_bars(latest: DataFrame) -> DataFrame:
+    """Latest usable deliveries as bars: clean-bar price and volume names, source 'revision'."""
+    return latest.select(
         "symbol",
         "trade_date",
         F.col("open").alias("open_price"),
@@ -55,6 +54,12 @@ def revision_upsert(clean: DataFrame, revisions: DataFrame) -> DataFrame:
         F.lit("revision").alias("source"),
         "revision_id",
     )
+
+
+def revision_upsert(clean: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Clean bars with the latest usable delivery replacing every bar of its key and new keys inserted."""
+    latest = latest_usable_revisions(revisions)
+    replaced = revision_bars(latest)
     kept = clean.join(latest.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti").select(
         "symbol",
         "trade_date",

@@ -25,7 +25,7 @@ from tickframe.functions import BAR_ORDER, TIE_BREAK
 from tickframe.operators.clean import with_bar_measures
 from tickframe.operators.indicators import technical_indicators
 from tickframe.operators.ingest import maybe_broadcast
-from tickframe.operators.revisions import latest_usable_revisions, revision_upsert
+from tickframe.operators.revisions import latest_usable_revisions, revision_bars
 from tickframe.sources import tables
 
 # Rows of history the indicators look back over, current row excluded.
@@ -70,14 +70,22 @@ def changed_from(revisions: DataFrame) -> DataFrame:
 
 
 def merged_clean_bars(clean: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Clean bars after the revision upsert, with metadata and per-bar measures (13 columns)."""
-    upserted = revision_upsert(clean, revisions)
+    """Clean bars after the revision upsert (13 columns).
+
+    Bars that no revision replaces pass through unchanged.  Revision rows
+    get their symbol's company name, sector and industry from the clean bars
+    (the least value when a symbol's bars disagree) and the per-bar measures.
+    """
+    latest = latest_usable_revisions(revisions)
+    kept = clean.join(latest.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
     meta = clean.groupBy("symbol").agg(
         F.min("company_name").alias("company_name"),
         F.min("sector").alias("sector"),
         F.min("industry").alias("industry"),
     )
-    return with_bar_measures(upserted.join(meta, "symbol", "left")).select(*schemas.CLEAN_COLUMNS)
+    revised = revision_bars(latest).drop("source", "revision_id")
+    revised = with_bar_measures(revised.join(maybe_broadcast(meta), "symbol", "left"))
+    return kept.select(*schemas.CLEAN_COLUMNS).unionByName(revised.select(*schemas.CLEAN_COLUMNS))
 
 
 def recomputed_rows(stored: DataFrame, revisions: DataFrame, first_change: DataFrame) -> DataFrame:

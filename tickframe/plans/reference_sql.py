@@ -20,7 +20,9 @@ def _usable(column: str) -> str:
     return f"({column} IS NOT NULL AND NOT isnan({column}) AND {column} > 0)"
 
 
-CLEAN_BARS_SQL = f"""
+def clean_sql(source: str = "raw_bars") -> str:
+    """Clean bars over ``source`` (a table name or parenthesised query with the raw-bar columns)."""
+    return f"""
 SELECT trade_date, open_price, high_price, low_price, close_price, volume, symbol, company_name,
        sector, industry,
        (close_price - open_price) / NULLIF(open_price, 0) AS daily_return,
@@ -30,16 +32,21 @@ FROM (
   SELECT {_valid_date('"Date"')} AS trade_date, "Open" AS open_price, "High" AS high_price,
          "Low" AS low_price, "Close" AS close_price, CAST(trunc("Volume") AS BIGINT) AS volume,
          "Symbol" AS symbol, "Company_Name" AS company_name, "Sector" AS sector, "Industry" AS industry
-  FROM raw_bars
+  FROM {source}
   WHERE {_valid_date('"Date"')} IS NOT NULL AND {_usable('"Close"')} AND {_usable('"Volume"')}
 )
 """
 
+
+CLEAN_BARS_SQL = clean_sql()
+
 _ORDER = "trade_date, close_price, volume, open_price NULLS FIRST, high_price NULLS FIRST, low_price NULLS FIRST"
 _W = f"PARTITION BY symbol ORDER BY {_ORDER}"
 
-_TECHNICAL_TEMPLATE = f"""
-WITH clean AS ({CLEAN_BARS_SQL}),
+def technical_sql(clean_source: str, bar_index: bool = False) -> str:
+    """The technical table over the clean bars that the query ``clean_source`` returns."""
+    return f"""
+WITH clean AS ({clean_source}),
 l1 AS (
   SELECT *,
     row_number() OVER w AS bar_index,
@@ -68,7 +75,7 @@ l4 AS (
   FROM l3
 )
 SELECT trade_date, open_price, high_price, low_price, close_price, volume, symbol, company_name, sector,
-  industry, daily_return, price_range, price_range_pct, ma_5, ma_20, ma_50, price_change_1d,{{bar_index}}
+  industry, daily_return, price_range, price_range_pct, ma_5, ma_20, ma_50, price_change_1d,{" bar_index," if bar_index else ""}
   price_change_pct_1d, volatility_20d, price_gain, price_loss, avg_gain_14, avg_loss_14, rsi,
   CASE WHEN close_price - ma_20 > 1e-9 THEN 'BUY' WHEN close_price - ma_20 < -1e-9 THEN 'SELL' ELSE 'HOLD' END AS ma_signal,
   CASE WHEN rsi - 30 < -1e-9 THEN 'OVERSOLD' WHEN rsi - 70 > 1e-9 THEN 'OVERBOUGHT' ELSE 'NEUTRAL' END AS rsi_signal,
@@ -77,10 +84,10 @@ SELECT trade_date, open_price, high_price, low_price, close_price, volume, symbo
 FROM l4
 """
 
-TECHNICAL_INDICATORS_SQL = _TECHNICAL_TEMPLATE.replace("{bar_index}", "")
+TECHNICAL_INDICATORS_SQL = technical_sql(CLEAN_BARS_SQL)
 
 # The technical table plus each row's position in its symbol's bar order.
-TECHNICAL_WITH_BAR_INDEX_SQL = _TECHNICAL_TEMPLATE.replace("{bar_index}", " bar_index,")
+TECHNICAL_WITH_BAR_INDEX_SQL = technical_sql(CLEAN_BARS_SQL, bar_index=True)
 
 PORTFOLIO_PERFORMANCE_SQL = f"""
 WITH technical AS ({TECHNICAL_INDICATORS_SQL}),
@@ -709,6 +716,37 @@ SELECT symbol, trade_date,
 FROM j WHERE rc OR vc OR mism
 """
 
+COMPACT_MODE_INDICATORS_SQL = technical_sql(
+    clean_sql(
+        f"""(SELECT * EXCLUDE (d, dr) FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY "Symbol" ORDER BY d DESC) AS dr
+  FROM (SELECT *, {_valid_date('"Date"')} AS d FROM raw_bars) WHERE d IS NOT NULL
+) WHERE dr <= 100)"""
+    )
+)
+
+_MERGED_CLEAN_SQL = f"""
+WITH c AS ({CLEAN_BARS_SQL}),
+cur AS ({STREAMING_BAR_INGEST_SQL}),
+meta AS (SELECT symbol, min(company_name) AS company_name, min(sector) AS sector, min(industry) AS industry
+         FROM c GROUP BY symbol)
+SELECT * FROM c
+WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.symbol = c.symbol AND cur.trade_date = c.trade_date)
+UNION ALL
+SELECT trade_date, open, high, low, close, volume, symbol, meta.company_name, meta.sector, meta.industry,
+       (close - open) / NULLIF(open, 0), high - low, (high - low) / NULLIF(open, 0)
+FROM cur LEFT JOIN meta USING (symbol)
+"""
+
+INCREMENTAL_INDICATOR_REFRESH_SQL = technical_sql(_MERGED_CLEAN_SQL)
+
+DASHBOARD_EXPORT_SQL = f"""
+SELECT 'stock_technical_data' AS dataset, (SELECT count(*) FROM ({CLEAN_BARS_SQL})) AS row_count
+UNION ALL SELECT 'portfolio_performance', (SELECT count(DISTINCT trade_date) FROM ({CLEAN_BARS_SQL}))
+UNION ALL SELECT 'risk_metrics', (SELECT count(DISTINCT symbol) FROM ({CLEAN_BARS_SQL}))
+UNION ALL SELECT 'daily_market_summary', (SELECT count(DISTINCT trade_date) FROM ({CLEAN_BARS_SQL}))
+"""
+
 # Queries whose result this SQL states exactly, by job name.
 REFERENCE_SQL = {
     "clean_bars": CLEAN_BARS_SQL,
@@ -764,6 +802,9 @@ REFERENCE_SQL = {
     "clean_bar_store": CLEAN_BARS_SQL,
     "industry_return_correlation": INDUSTRY_RETURN_CORRELATION_SQL,
     "vendor_reconciliation": VENDOR_RECONCILIATION_SQL,
+    "compact_mode_indicators": COMPACT_MODE_INDICATORS_SQL,
+    "incremental_indicator_refresh": INCREMENTAL_INDICATOR_REFRESH_SQL,
+    "dashboard_export": DASHBOARD_EXPORT_SQL,
 }
 
 
