@@ -237,26 +237,32 @@ def latest_price_job(spark, root):
 
 
 def annualized_return_job(spark, root):
+    """Per symbol mean daily return and its annualised value (x 252)."""
     return _risk_columns(spark, root, "avg_daily_return", "annualized_return")
 
 
 def annualized_volatility_job(spark, root):
+    """Per symbol return deviation and its annualised value (x sqrt 252)."""
     return _risk_columns(spark, root, "volatility", "annualized_volatility")
 
 
 def sharpe_ratio_job(spark, root):
+    """Per symbol annualised return over annualised volatility (0 without volatility)."""
     return _risk_columns(spark, root, "annualized_return", "annualized_volatility", "sharpe_ratio")
 
 
 def period_price_range_job(spark, root):
+    """Per symbol lowest and highest close and their range over the low."""
     return _risk_columns(spark, root, "min_price_period", "max_price_period", "price_range_pct")
 
 
 def risk_category_job(spark, root):
+    """Per symbol risk label from annualised volatility."""
     return _risk_columns(spark, root, "annualized_volatility", "risk_category")
 
 
 def performance_category_job(spark, root):
+    """Per symbol performance label from annualised return."""
     return _risk_columns(spark, root, "annualized_return", "performance_category")
 
 
