@@ -7,6 +7,8 @@ by the trading calendar (about 250 bars a year), so a per-symbol window
 partition stays small however many symbols the data holds.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -27,3 +29,27 @@ def symbol_window(key="symbol", order=BAR_ORDER, tie_break=TIE_BREAK) -> WindowS
 def last_n(n: int, key="symbol", order=BAR_ORDER, tie_break=TIE_BREAK) -> WindowSpec:
     """The last ``n`` rows up to and including the current one (fewer at the start)."""
     return symbol_window(key, order, tie_break).rowsBetween(-(n - 1), Window.currentRow)
+
+
+@dataclass(frozen=True)
+class BarWindow:
+    """Where and in which order per-symbol frames are evaluated.
+
+    The default partitions by symbol in bar order.  A split evaluation of a
+    very large symbol partitions by (symbol, chunk) and orders by a
+    precomputed bar position instead.
+    """
+
+    keys: tuple = ("symbol",)
+    order: tuple | None = None
+
+    def spec(self) -> WindowSpec:
+        order = bar_order() if self.order is None else [F.col(c).asc() for c in self.order]
+        return Window.partitionBy(*self.keys).orderBy(*order)
+
+    def last(self, n: int) -> WindowSpec:
+        """The last ``n`` rows up to and including the current one."""
+        return self.spec().rowsBetween(-(n - 1), Window.currentRow)
+
+
+SYMBOL_BARS = BarWindow()
