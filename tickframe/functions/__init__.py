@@ -13,7 +13,7 @@ from tickframe.functions.signals import (
     rsi_signal,
     trend_signal,
 )
-from tickframe.functions.windows import BAR_ORDER, SYMBOL_BARS, TIE_BREAK, BarWindow, bar_order, last_n, symbol_window
+from tickframe.functions.windows import BAR_ORDER, PRICE_TIE_BREAK, SYMBOL_BARS, TIE_BREAK, BarWindow, bar_order, last_n, symbol_window
 
 __all__ = [
     "as_col",
@@ -28,6 +28,7 @@ __all__ = [
     "risk_category",
     "performance_category",
     "BAR_ORDER",
+    "PRICE_TIE_BREAK",
     "SYMBOL_BARS",
     "BarWindow",
     "TIE_BREAK",

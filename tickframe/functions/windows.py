@@ -1,8 +1,9 @@
 """Window specifications over a symbol's ordered bars.
 
 Bars of one symbol are ordered by trade date, then close, then volume; rows
-that tie on all three are further ordered by open, high and low (NULLs first,
-NaN last), so repeated symbol-days always get the same order.  A symbol's history is bounded
+that tie on all three are further ordered by open, high, low, company name,
+sector and industry (NULLs first, NaN last), so repeated symbol-days always
+get the same order and only exact copies tie.  A symbol's history is bounded
 by the trading calendar (about 250 bars a year), so a per-symbol window
 partition stays small however many symbols the data holds.
 """
@@ -13,7 +14,9 @@ from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
 BAR_ORDER = ("trade_date", "close_price", "volume")
-TIE_BREAK = ("open_price", "high_price", "low_price")
+# Remaining columns, in order, that settle ties between bars of the same symbol-day.
+PRICE_TIE_BREAK = ("open_price", "high_price", "low_price")
+TIE_BREAK = (*PRICE_TIE_BREAK, "company_name", "sector", "industry")
 
 
 def bar_order(order=BAR_ORDER, tie_break=TIE_BREAK):

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions import BAR_ORDER, TIE_BREAK
+from tickframe.functions import BAR_ORDER, PRICE_TIE_BREAK
 
 # Ship this module's functions to Python workers by value, so workers need
 # only numpy and pandas, not this package on their path.
@@ -44,10 +44,12 @@ def _tie_break_columns():
     """Per tie-break price: a class (NULL 0, number 1, NaN 2) and a NaN-free value.
 
     pandas cannot tell NULL from NaN once both are NaN, so the ordering
-    classes are computed in Spark and sorted on in Python.
+    classes are computed in Spark and sorted on in Python.  Bars that still
+    tie share date, close and volume, so their order cannot change an EMA of
+    close; the text tie-break columns are not needed here.
     """
     cols = []
-    for c in TIE_BREAK:
+    for c in PRICE_TIE_BREAK:
         v = F.col(c)
         cols.append(F.when(v.isNull(), 0).when(F.isnan(v), 2).otherwise(1).alias(f"_{c}_cls"))
         cols.append(F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0)).alias(f"_{c}_val"))
@@ -56,7 +58,7 @@ def _tie_break_columns():
 
 def bar_sort(pdf: pd.DataFrame) -> pd.DataFrame:
     """Rows in bar order: date, close, volume, then the tie-break classes and values."""
-    names = list(BAR_ORDER) + [f"_{c}_{part}" for c in TIE_BREAK for part in ("cls", "val")]
+    names = list(BAR_ORDER) + [f"_{c}_{part}" for c in PRICE_TIE_BREAK for part in ("cls", "val")]
     keys = [pdf[n].to_numpy() for n in reversed(names)]
     return pdf.iloc[np.lexsort(keys)]
 

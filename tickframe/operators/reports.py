@@ -42,7 +42,8 @@ def latest_signals_by_symbol(technical: DataFrame) -> DataFrame:
     otherwise the bar order itself (NULL smallest, NaN largest).
     """
     fields = ["close_price", "ma_5", "ma_20", "ma_50", "rsi", "ma_signal", "rsi_signal", "trend_signal"]
-    order = ["trade_date", "close_price", "volume", "open_price", "high_price", "low_price"]
+    order = ["trade_date", "close_price", "volume", "open_price", "high_price", "low_price",
+             "company_name", "sector", "industry"]
     if "bar_index" in technical.columns:
         order = ["bar_index", *order]
     last = F.max(F.struct(*order, *[f for f in fields if f not in order])).alias("last")

@@ -40,7 +40,10 @@ FROM (
 
 CLEAN_BARS_SQL = clean_sql()
 
-_ORDER = "trade_date, close_price, volume, open_price NULLS FIRST, high_price NULLS FIRST, low_price NULLS FIRST"
+_ORDER = (
+    "trade_date, close_price, volume, open_price NULLS FIRST, high_price NULLS FIRST, low_price NULLS FIRST, "
+    "company_name NULLS FIRST, sector NULLS FIRST, industry NULLS FIRST"
+)
 _W = f"PARTITION BY symbol ORDER BY {_ORDER}"
 
 def technical_sql(clean_source: str, bar_index: bool = False) -> str:
