@@ -114,9 +114,9 @@ def custom_indicator_job(spark, root):
 
 def macd_job(spark, root):
     """12/26-bar EMAs of close, MACD, its 9-bar signal and histogram."""
-    from tickframe.operators.ema import macd
+    from tickframe.operators.ema import macd_balanced
 
-    return macd(load_clean(spark, root))
+    return macd_balanced(load_clean(spark, root))
 
 
 def rolling_risk_252_job(spark, root):
