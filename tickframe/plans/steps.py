@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.functions import bar_order, parse_iso_date
-from tickframe.operators import clean, history, indicators, ingest, matrix, portfolio, risk
+from tickframe.operators import clean, history, ingest, matrix, portfolio, risk
 from tickframe.plans.jobs import load_clean, load_technical
 from tickframe.session import job_folder
 from tickframe.sources import sinks, tables
