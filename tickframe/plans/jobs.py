@@ -431,13 +431,15 @@ def incremental_indicator_refresh_job(spark, root):
 
 def streaming_bar_ingest_job(spark, root):
     """Latest usable delivery per symbol-day, maintained by a checkpointed stream."""
-    from tickframe.streaming.bar_ingest import run_bar_ingest
+    from tickframe.streaming.bar_ingest import STATE_VERSION, run_bar_ingest
 
-    return run_bar_ingest(spark, tables.table_path(root, "bar_revisions"), job_folder(spark, "stream_ingest", root))
+    folder = job_folder(spark, f"stream_ingest_{STATE_VERSION}", root)
+    return run_bar_ingest(spark, tables.table_path(root, "bar_revisions"), folder)
 
 
 def streaming_daily_totals_job(spark, root):
     """Per-day totals over the streamed latest deliveries."""
-    from tickframe.streaming.bar_ingest import run_daily_totals
+    from tickframe.streaming.bar_ingest import STATE_VERSION, run_daily_totals
 
-    return run_daily_totals(spark, tables.table_path(root, "bar_revisions"), job_folder(spark, "stream_totals", root))
+    folder = job_folder(spark, f"stream_totals_{STATE_VERSION}", root)
+    return run_daily_totals(spark, tables.table_path(root, "bar_revisions"), folder)

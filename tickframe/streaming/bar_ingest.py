@@ -25,6 +25,10 @@ from tickframe.functions import usable_positive
 
 FIELDS = ["open", "high", "low", "close", "volume"]
 
+# Layout version of the stream's state and tables; a new layout starts a new folder
+# instead of resuming a checkpoint written by an incompatible one.
+STATE_VERSION = "v1"
+
 
 def _latest_per_key(stream: DataFrame) -> DataFrame:
     usable = usable_positive("close") & usable_positive("volume")
