@@ -106,24 +106,38 @@ def symbol_coverage(clean: DataFrame) -> DataFrame:
     )
 
 
-def dataset_profile(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Rows, distinct symbols and valid date span of the raw and the clean bars, one row each."""
-    raw_date = parse_iso_date("Date") if dict(raw.dtypes).get("Date") != "date" else F.col("Date")
-    raw_profile = raw.agg(
-        F.lit("raw").alias("stage"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("Symbol").alias("n_symbols"),
-        F.min(raw_date).alias("first_date"),
-        F.max(raw_date).alias("last_date"),
-    )
-    clean_profile = clean.agg(
-        F.lit("clean").alias("stage"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("symbol").alias("n_symbols"),
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
+def dataset_profile(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Rows, distinct symbols and valid date span of the raw and the clean bars, one row each.
+
+    Both rows come from one aggregation over the raw bars: the clean figures
+    are conditional aggregates over the rows the cleaning rules keep, so the
+    input is scanned once.  ``clean`` is accepted for symmetry and not read.
+    """
+    from tickframe.functions import usable_positive
+
+    day = parse_iso_date("Date") if dict(raw.dtypes).get("Date") != "date" else F.col("Date")
+    kept = day.isNotNull() & usable_positive("Close") & usable_positive("Volume")
+    both = raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_distinct("Symbol").alias("raw_symbols"),
+        F.min(day).alias("raw_first"),
+        F.max(day).alias("raw_last"),
+        F.count_if(kept).alias("clean_rows"),
+        F.count_distinct(F.when(kept, F.col("Symbol"))).alias("clean_symbols"),
+        F.min(F.when(kept, day)).alias("clean_first"),
+        F.max(F.when(kept, day)).alias("clean_last"),
     )
-    return raw_profile.unionByName(clean_profile)
+    stages = F.explode(
+        F.array(
+            F.struct(F.lit("raw").alias("stage"), F.col("raw_rows").alias("n_rows"),
+                     F.col("raw_symbols").alias("n_symbols"), F.col("raw_first").alias("first_date"),
+                     F.col("raw_last").alias("last_date")),
+            F.struct(F.lit("clean").alias("stage"), F.col("clean_rows").alias("n_rows"),
+                     F.col("clean_symbols").alias("n_symbols"), F.col("clean_first").alias("first_date"),
+                     F.col("clean_last").alias("last_date")),
+        )
+    ).alias("s")
+    return both.select(stages).select("s.*")
 
 
 def symbol_window_rank(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tickframe import schemas
 from tickframe.functions import performance_category, ratio, risk_category
 
 
-def symbol_risk_stats(clean: DataFrame, returns="daily_return") -> DataFrame:
+def symbol_risk_stats(clean: DataFrame, returns="daily_return", keep=()) -> DataFrame:
     """Per symbol: mean and sample deviation of returns, close range, mean volume and latest close.
 
     ``current_price`` is the close on the symbol's latest trade date (the
@@ -21,6 +21,7 @@ def symbol_risk_stats(clean: DataFrame, returns="daily_return") -> DataFrame:
     """
     latest = F.max(F.struct("trade_date", "close_price"))
     return clean.groupBy("symbol").agg(
+        *[F.min(c).alias(c) for c in keep],
         F.min("company_name").alias("company_name"),
         F.min("sector").alias("sector"),
         F.avg(returns).alias("avg_daily_return"),
@@ -58,15 +59,16 @@ def with_risk_measures(stats: DataFrame, periods_per_year=252) -> DataFrame:
     )
 
 
-def risk_metrics(clean: DataFrame, returns="daily_return", periods_per_year=252) -> DataFrame:
+def risk_metrics(clean: DataFrame, returns="daily_return", periods_per_year=252, keep=()) -> DataFrame:
     """The 15-column risk_metrics table over each symbol's whole clean history.
 
     ``returns`` picks the return column: open-to-close ``daily_return`` by
     default, or ``price_change_pct_1d`` of the technical table for
-    close-to-close returns.
+    close-to-close returns.  ``keep`` adds per-symbol columns of the bars
+    (their least value), e.g. ``("industry",)``.
     """
-    return with_risk_measures(symbol_risk_stats(clean, returns), periods_per_year).select(
-        *schemas.RISK_COLUMNS
+    return with_risk_measures(symbol_risk_stats(clean, returns, keep), periods_per_year).select(
+        *schemas.RISK_COLUMNS, *keep
     )
 
 
@@ -85,11 +87,16 @@ def symbol_industry(clean: DataFrame) -> DataFrame:
     return clean.groupBy("symbol").agg(F.min("industry").alias("industry"))
 
 
-def industry_risk_summary(risk: DataFrame, industries: DataFrame) -> DataFrame:
-    """Per sector, industry and risk category: symbols, mean annualised figures and high performers."""
+def industry_risk_summary(risk: DataFrame, industries: DataFrame | None = None) -> DataFrame:
+    """Per sector, industry and risk category: symbols, mean annualised figures and high performers.
+
+    The industry comes from ``risk`` itself (``risk_metrics(..., keep=("industry",))``)
+    or, when given, from a per-symbol ``industries`` table.
+    """
+    if industries is not None:
+        risk = risk.join(industries, "symbol", "left")
     return (
-        risk.join(industries, "symbol", "left")
-        .groupBy("sector", "industry", "risk_category")
+        risk.groupBy("sector", "industry", "risk_category")
         .agg(
             F.count(F.lit(1)).alias("n_symbols"),
             F.avg("annualized_return").alias("avg_annualized_return"),

@@ -84,8 +84,7 @@ def duplicate_bar_keys_job(spark, root):
 
 def dataset_profile_job(spark, root):
     """Rows, symbols and date span before and after cleaning."""
-    raw = tables.read_raw_bars(spark, root)
-    return reports.dataset_profile(raw, clean.clean_bars(raw))
+    return reports.dataset_profile(tables.read_raw_bars(spark, root))
 
 
 def symbol_coverage_job(spark, root):
@@ -205,8 +204,8 @@ def risk_performance_matrix_job(spark, root):
 
 def industry_risk_summary_job(spark, root):
     """Per sector, industry and risk category summary."""
-    c = load_clean(spark, root)
-    return risk.industry_risk_summary(risk.risk_metrics(c), risk.symbol_industry(c))
+    per_symbol = risk.risk_metrics(load_clean(spark, root), keep=("industry",))
+    return risk.industry_risk_summary(per_symbol)
 
 
 def top_performers_job(spark, root):
@@ -221,8 +220,7 @@ def symbol_max_drawdown_job(spark, root):
 
 def symbol_beta_job(spark, root):
     """Beta and correlation of each symbol against the portfolio."""
-    c = load_clean(spark, root)
-    return attribution.symbol_beta(c, portfolio.daily_mean_return(c))
+    return attribution.symbol_beta_one_pass(load_clean(spark, root))
 
 
 def symbol_return_contribution_job(spark, root):
