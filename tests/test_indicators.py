@@ -131,3 +131,20 @@ def test_split_evaluation_equals_direct(spark):
     )
     for r in positions.collect():
         assert (r["lo"], r["hi"], r["d"]) == (0, r["n"] - 1, r["n"])
+
+
+def test_jobs_split_when_configured(spark):
+    from tests.conftest import data_dir
+    from tickframe.plans import jobs
+
+    root = data_dir("sf0.001")
+    direct = jobs.technical_indicators_job(spark, root)
+    spark.conf.set(jobs.MAX_SYMBOL_ROWS_CONF, "100")
+    try:
+        split = jobs.technical_indicators_job(spark, root)
+        assert "_pid" in split._jdf.queryExecution().executedPlan().toString()
+        from tests.compare import assert_same_rows, spark_rows
+
+        assert_same_rows(spark_rows(split), spark_rows(direct), rel=1e-9, abs_tol=1e-12)
+    finally:
+        spark.conf.unset(jobs.MAX_SYMBOL_ROWS_CONF)

@@ -148,15 +148,20 @@ def bar_positions(df: DataFrame, partitions=None) -> DataFrame:
     partitions; the row id (fixed when the input is read) orders identical
     copies.  Each partition then knows the local order of its rows; a small
     table of per-(symbol, partition) row counts gives every partition its
-    symbol's offset, which is joined back.
+    symbol's offset, which is joined back.  Intended for the split path only:
+    it writes the numbered rows once to the checkpoint folder.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     keyed = df.withColumn("_uid", F.monotonically_increasing_id())
     order = [F.col("symbol").asc(), *bar_order(), F.col("_uid").asc()]
+    # Range bounds are sampled, so two evaluations could cut the data differently; the
+    # numbered rows are checkpointed (to the cluster's checkpoint folder) so the counts and
+    # the rows they are joined back to come from one and the same evaluation.
     ranged = (
         keyed.repartitionByRange(int(n), *order)
         .sortWithinPartitions(*order)
         .withColumns({"_pid": F.spark_partition_id(), "_m": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("symbol", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
     before = Window.partitionBy("symbol").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -37,7 +37,15 @@ def load_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean.clean_bars(tables.read_raw_bars(spark, root))
 
 
+# Set to a row count to have every job check its largest symbol and split oversized ones.
+MAX_SYMBOL_ROWS_CONF = "spark.tickframe.maxSymbolRows"
+
+
 def load_technical(spark: SparkSession, root: str) -> DataFrame:
+    """The technical table; per-symbol windows, or the split evaluation when configured and needed."""
+    limit = spark.conf.get(MAX_SYMBOL_ROWS_CONF, None)
+    if limit:
+        return indicators.technical_indicators_balanced(load_clean(spark, root), max_symbol_rows=int(limit))
     return indicators.technical_indicators(load_clean(spark, root))
 
 
