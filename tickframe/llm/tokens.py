@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from tickframe.llm.text_arrays import TextBuffer, hash_spans, text_buffer
+from tickframe.llm.text_arrays import TextBuffer, gather_ranges, hash_spans, text_buffer
 
 # The split pattern of the public byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,13 +69,6 @@ def vocabulary(ranks: bytes) -> Vocabulary:
     return Vocabulary(ranks)
 
 
-def gather_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all ranges, one range after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - ends + lengths, lengths)
-
-
 def encode_texts(texts: pa.Array | pa.ChunkedArray, ranks: bytes, end_id: int) -> list[np.ndarray]:
     """The ids of each text, followed by ``end_id``."""
     vocab = vocabulary(ranks)
