@@ -101,16 +101,16 @@ def split_nodes(rows: DataFrame, runs: int) -> DataFrame:
                     parent, token = np.nonzero(mix(node[:, None] ^ salts) < limit)
                     at = at[parent]
                     node = mix(node[parent] ^ mix((token.astype(np.uint64) << np.uint64(16) | tokens[at, token]) * MIX_B))
-                taken = batch.take(pa.array(at))
-                yield pa.RecordBatch.from_arrays([pa.array(node.astype(np.int64)), taken["set_key"], taken["tokens"]], ["node", "set_key", "tokens"])
+                keys = batch["set_key"].take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([pa.array(node.astype(np.int64)), keys], ["node", "set_key"])
 
-    return rows.select("node", "set_key", "tokens").mapInArrow(descend, "node long, set_key long, tokens binary")
+    return rows.select("node", "set_key", "tokens").mapInArrow(descend, "node long, set_key long")
 
 
-def shared_nodes(nodes: DataFrame) -> DataFrame:
-    """Rows whose node holds two or more sets, with the node's size."""
+def shared_nodes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows whose node holds two or more sets, with the node's size.  Only these get their tokens back."""
     sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(nodes.join(sizes, "node"), "nodes")
+    return materialize(nodes.join(sizes, "node").join(sets.select("set_key", "tokens"), "set_key"), "nodes")
 
 
 def groups_of(alike: np.ndarray) -> np.ndarray:
@@ -126,9 +126,9 @@ def groups_of(alike: np.ndarray) -> np.ndarray:
 
 def likely_edges(sets: DataFrame) -> DataFrame:
     """Edges that tie together the sets which the join finds alike."""
-    found = shared_nodes(split_nodes(sets.withColumn("node", F.lit(0).cast("long")), RUNS))
-    crowded = shared_nodes(split_nodes(found.where(F.col("size") > CROWDED), 1))
-    leaves = found.where(F.col("size") <= CROWDED).union(crowded)
+    found = shared_nodes(split_nodes(sets.withColumn("node", F.lit(0).cast("long")), RUNS), sets)
+    crowded = shared_nodes(split_nodes(found.where(F.col("size") > CROWDED), 1), sets)
+    leaves = found.where(F.col("size") <= CROWDED).unionByName(crowded)
     # A node that splitting leaves crowded consists of near copies; its parts differ from node to node, so the copies all meet.
     part = F.pmod(F.xxhash64("node", "set_key"), F.ceil(F.col("size") / CROWDED))
     leaves = leaves.withColumn("leaf", F.xxhash64("node", part)).select("leaf", "set_key", "tokens")
@@ -164,7 +164,8 @@ def exact_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     members = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
-    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(members, "row_key")
+    # The members grow with the corpus, so they are never broadcast, whatever their size today.
+    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(members.hint("merge"), "row_key")
     names = ["component", "block", "blocks", "set_key", "copies"]
 
     def shingles(batches):
