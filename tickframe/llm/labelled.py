@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 FOLDS = 5
-TRAINING_DOCUMENTS = 8000
-TRAINING_BYTES = 64 << 20
+TRAINING_DOCUMENTS = 6000
+TRAINING_BYTES = 24 << 20
 
 
 def held_out(doc_id: Column) -> Column:

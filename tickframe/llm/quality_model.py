@@ -23,6 +23,7 @@ DIMENSIONS = 16
 EPOCHS = 6
 LEARNING_RATE = 0.5
 GOOD_FROM = 0.3
+TRAINING_DOCUMENTS = 2500
 BLOCK_BYTES = 1 << 20
 PAIR_ROWS = (len(NGRAM_BYTES) + 1) << ROW_BITS
 # Rows without effect that every text has, so that a few letters alone decide little.
@@ -124,7 +125,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     Without any labelled text the model gives every document one half.
     """
-    sample = training_sample(docs, labels, "quality")
+    sample = training_sample(docs, labels, "quality", TRAINING_DOCUMENTS)
     return train(sample["text"], sample["label"].to_numpy())
 
 
