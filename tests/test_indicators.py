@@ -110,41 +110,3 @@ def test_custom_indicator(spark):
         {"ma_2": F.avg("close_price").over(last_n(2))},
     )
     assert [r["ma_2"] for r in df.orderBy("trade_date").collect()] == [1.0, 1.5, 2.5, 3.5]
-
-
-def test_split_evaluation_equals_direct(spark):
-    from tests.compare import assert_same_rows, spark_rows
-    from tickframe.operators.indicators import bar_positions, technical_indicators_split
-
-    rnd = random.Random(5)
-    closes = [round(50 + rnd.uniform(-5, 5), 2) for _ in range(400)]
-    hot = closes_frame(spark, "HOT", closes)
-    # Flood the hot symbol with copies of some of its bars (made-up repeated deliveries).
-    copies = hot.where(F.col("close_price") > 53).withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(4)))).drop("_k")
-    data = hot.unionByName(copies).unionByName(closes_frame(spark, "COLD", closes[:90]))
-    direct = technical_indicators(data, with_bar_index=True)
-    split = technical_indicators_split(data, chunk_rows=60, with_bar_index=True)
-    assert_same_rows(spark_rows(split), spark_rows(direct), rel=1e-12, abs_tol=1e-12)
-    positions = bar_positions(data, partitions=7).groupBy("symbol").agg(
-        F.min("_pos").alias("lo"), F.max("_pos").alias("hi"), F.count(F.lit(1)).alias("n"),
-        F.count_distinct("_pos").alias("d"),
-    )
-    for r in positions.collect():
-        assert (r["lo"], r["hi"], r["d"]) == (0, r["n"] - 1, r["n"])
-
-
-def test_jobs_split_when_configured(spark):
-    from tests.conftest import data_dir
-    from tickframe.plans import jobs
-
-    root = data_dir("sf0.001")
-    direct = jobs.technical_indicators_job(spark, root)
-    spark.conf.set(jobs.MAX_SYMBOL_ROWS_CONF, "100")
-    try:
-        split = jobs.technical_indicators_job(spark, root)
-        assert "_pid" in split._jdf.queryExecution().executedPlan().toString()
-        from tests.compare import assert_same_rows, spark_rows
-
-        assert_same_rows(spark_rows(split), spark_rows(direct), rel=1e-9, abs_tol=1e-12)
-    finally:
-        spark.conf.unset(jobs.MAX_SYMBOL_ROWS_CONF)

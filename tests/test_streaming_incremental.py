@@ -108,17 +108,3 @@ def test_incremental_refresh_equals_full_recompute(spark, scratch):
     before = got.join(first, "symbol").where(F.col("trade_date") < F.col("fc")).drop("fc")
     orig = technical_indicators(clean).join(first, "symbol").where(F.col("trade_date") < F.col("fc")).drop("fc")
     assert_same_rows(spark_rows(before), spark_rows(orig))
-
-
-def test_chunked_macd_matches_per_symbol(spark):
-    import random
-
-    from tests.builders import closes_frame
-    from tickframe.operators.ema import macd_split
-
-    rnd = random.Random(9)
-    closes = [round(20 + rnd.uniform(-2, 2), 2) for _ in range(230)]
-    data = closes_frame(spark, "BIG", closes).unionByName(closes_frame(spark, "SMALL", closes[:7]))
-    got = spark_rows(macd_split(data, chunk_rows=25))
-    want = spark_rows(macd(data))
-    assert_same_rows(got, want, rel=1e-9, abs_tol=1e-9)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions import parse_iso_date, ratio, usable_positive
+from tickframe.functions import nan_to_null, parse_iso_date, ratio, usable_positive
 
 REJECT_REASONS = ("bad_date", "bad_close", "bad_volume")
 
@@ -57,7 +57,7 @@ def with_bar_measures(bars: DataFrame) -> DataFrame:
     return bars.withColumns(
         {
             "daily_return": ratio(F.col("close_price") - F.col("open_price"), "open_price"),
-            "price_range": F.col("high_price") - F.col("low_price"),
+            "price_range": nan_to_null(F.col("high_price") - F.col("low_price")),
             "price_range_pct": ratio(F.col("high_price") - F.col("low_price"), "open_price"),
         }
     )

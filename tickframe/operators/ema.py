@@ -95,114 +95,3 @@ def macd(clean: DataFrame, fast=12, slow=26, signal=9) -> DataFrame:
     return rows.groupBy("symbol").applyInPandas(
         lambda pdf: _macd_group(pdf, fast, slow, signal), schema=MACD_SCHEMA
     )
-
-
-def _alpha(period: int) -> float:
-    return 2.0 / (period + 1.0)
-
-
-def _local_pass(pdf: pd.DataFrame, columns: dict) -> pd.DataFrame:
-    """EMAs of one chunk started from a zero state, and each row's steps since the chunk start."""
-    pdf = pdf.sort_values("_pos", kind="mergesort")
-    out = {"symbol": pdf["symbol"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(), "_pos": pdf["_pos"].to_numpy()}
-    for name, (source, period) in columns.items():
-        a = _alpha(period)
-        b = 1.0 - a
-        values = pdf[source].to_numpy(dtype="float64")
-        local = np.empty(len(values), dtype="float64")
-        state = 0.0
-        for i, x in enumerate(values.tolist()):
-            state = a * x + b * state
-            local[i] = state
-        out[f"_l_{name}"] = local
-    out["_k"] = (pdf["_pos"].to_numpy() - pdf["_pos"].min() + 1).astype("int64")
-    return pd.DataFrame(out)
-
-
-def _chunk_scan(pdf: pd.DataFrame, columns: dict) -> pd.DataFrame:
-    """State entering each chunk: the seed for the first, then ``end + b**len * state`` chunk by chunk."""
-    pdf = pdf.sort_values("_chunk", kind="mergesort")
-    out = {"symbol": pdf["symbol"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy()}
-    for name, (_source, period) in columns.items():
-        b = 1.0 - _alpha(period)
-        state = float(pdf[f"_seed_{name}"].iloc[0])
-        entering = []
-        for end, n in zip(pdf[f"_end_{name}"].tolist(), pdf["_len"].tolist()):
-            entering.append(state)
-            state = end + b**n * state
-        out[f"_in_{name}"] = np.array(entering, dtype="float64")
-    return pd.DataFrame(out)
-
-
-def ema_chunked(df: DataFrame, columns: dict, chunk_rows: int) -> DataFrame:
-    """Add EMA columns over rows that carry an exact per-symbol position ``_pos``.
-
-    ``columns`` maps each output name to (input column, period).  Each EMA is
-    seeded with its input's first value.  The recurrence is linear, so every
-    chunk of ``chunk_rows`` consecutive bars is run from a zero state in
-    parallel, a short scan over each symbol's chunk summaries gives the state
-    entering every chunk, and each row adds ``b**k`` times that state.  No
-    task holds more than one chunk of a symbol.
-    """
-    chunked = df.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(chunk_rows)).cast("bigint"))
-    local_schema = "symbol string, _chunk bigint, _pos bigint, " + ", ".join(
-        f"_l_{n} double" for n in columns
-    ) + ", _k bigint"
-    local = (
-        chunked.select("symbol", "_chunk", "_pos", *{src for src, _ in columns.values()})
-        .groupBy("symbol", "_chunk")
-        .applyInPandas(lambda pdf: _local_pass(pdf, columns), schema=local_schema)
-    )
-    summary = local.groupBy("symbol", "_chunk").agg(
-        F.count(F.lit(1)).alias("_len"),
-        *[F.max_by(f"_l_{n}", "_pos").alias(f"_end_{n}") for n in columns],
-    )
-    seeds = chunked.where(F.col("_pos") == 0).select(
-        "symbol", *[F.col(src).alias(f"_seed_{n}") for n, (src, _) in columns.items()]
-    )
-    scan_schema = "symbol string, _chunk bigint, " + ", ".join(f"_in_{n} double" for n in columns)
-    entering = (
-        summary.join(seeds, "symbol")
-        .groupBy("symbol")
-        .applyInPandas(lambda pdf: _chunk_scan(pdf, columns), schema=scan_schema)
-    )
-    fixed = local.join(entering, ["symbol", "_chunk"]).select(
-        "symbol",
-        "_pos",
-        *[
-            (
-                F.col(f"_l_{n}") + F.pow(F.lit(1.0 - _alpha(p)), F.col("_k").cast("double")) * F.col(f"_in_{n}")
-            ).alias(n)
-            for n, (_src, p) in columns.items()
-        ],
-    )
-    return df.join(fixed, ["symbol", "_pos"])
-
-
-def macd_split(clean: DataFrame, fast=12, slow=26, signal=9, chunk_rows=1_000_000) -> DataFrame:
-    """MACD for symbols too large for one Python task: chunked EMAs over exact bar positions."""
-    from tickframe.operators.indicators import bar_positions
-
-    rows = bar_positions(clean).select("symbol", "trade_date", "close_price", "_pos")
-    emas = ema_chunked(rows, {"ema_12": ("close_price", fast), "ema_26": ("close_price", slow)}, chunk_rows)
-    emas = emas.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-    out = ema_chunked(emas, {"macd_signal": ("macd", signal)}, chunk_rows)
-    return out.select(
-        "symbol",
-        "trade_date",
-        "close_price",
-        "ema_12",
-        "ema_26",
-        "macd",
-        "macd_signal",
-        (F.col("macd") - F.col("macd_signal")).alias("macd_histogram"),
-    )
-
-
-def macd_balanced(clean: DataFrame, max_symbol_rows=1_000_000, **kwargs) -> DataFrame:
-    """MACD per symbol in one Python group, or chunked when some symbol exceeds ``max_symbol_rows`` rows."""
-    from tickframe.operators.indicators import largest_symbol_rows
-
-    if largest_symbol_rows(clean) <= max_symbol_rows:
-        return macd(clean, **kwargs)
-    return macd_split(clean, chunk_rows=max_symbol_rows, **kwargs)

@@ -9,13 +9,13 @@ one sort, and a couple of Window nodes for the whole table.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.functions import SYMBOL_BARS, last_n, ma_signal, ratio, rsi_signal, trend_signal
 from tickframe.functions.signals import DEFAULT_TOLERANCE
-from tickframe.functions.windows import BarWindow, bar_order
+from tickframe.functions.windows import 
 
 
 def with_moving_averages(df: DataFrame, periods=(5, 20, 50), price="close_price", win=SYMBOL_BARS) -> DataFrame:
@@ -106,91 +106,6 @@ def technical_indicators(
     return out.select(*schemas.TECHNICAL_COLUMNS, *(["bar_index"] if with_bar_index else []), *keep)
 
 
-# Rows before the current one that any indicator looks at (ma_50; RSI needs 15 closes).
-LOOKBACK_ROWS = 50
-
-
-def technical_indicators_split(
-    clean: DataFrame, chunk_rows=1_000_000, tolerance=DEFAULT_TOLERANCE, with_bar_index=False
-) -> DataFrame:
-    """The technical table with every symbol's bars split into chunks of ``chunk_rows``.
-
-    For a symbol too large for one task (for instance one flooded with
-    repeated bars).  Each bar's exact position in its symbol's bar order is
-    computed without gathering the symbol (see :func:`bar_positions`); the
-    bars are cut into consecutive chunks, each chunk also receives the last
-    50 bars of the previous chunk as warm-up, frames are evaluated per
-    (symbol, chunk) and the warm-up copies are dropped.  The result equals
-    :func:`technical_indicators`.
-    """
-    if chunk_rows < LOOKBACK_ROWS:
-        raise ValueError(f"chunk_rows must be at least {LOOKBACK_ROWS}")
-    positioned = bar_positions(clean)
-    chunk = F.floor(F.col("_pos") / F.lit(chunk_rows)).cast("bigint")
-    in_tail = F.pmod(F.col("_pos"), F.lit(chunk_rows)) >= chunk_rows - LOOKBACK_ROWS
-    own = F.struct(chunk.alias("c"), F.lit(False).alias("h"))
-    next_ = F.struct((chunk + 1).alias("c"), F.lit(True).alias("h"))
-    routed = positioned.select(
-        "*", F.explode(F.when(in_tail, F.array(own, next_)).otherwise(F.array(own))).alias("_route")
-    ).select(*schemas.CLEAN_COLUMNS, "_pos", F.col("_route.c").alias("_chunk"), F.col("_route.h").alias("_halo"))
-    win = BarWindow(keys=("symbol", "_chunk"), order=("_pos",))
-    out = technical_indicators(routed, tolerance, win=win, keep=("_pos", "_halo")).where(~F.col("_halo"))
-    if with_bar_index:
-        out = out.withColumn("bar_index", (F.col("_pos") + 1).cast("int"))
-    return out.drop("_pos", "_halo")
-
-
-def bar_positions(df: DataFrame, partitions=None) -> DataFrame:
-    """Add ``_pos``: each row's 0-based position in its symbol's bar order, computed in parallel.
-
-    Rows are range partitioned on (symbol, bar order, row id), so even the
-    bars of one huge symbol, or many copies of one bar, spread over many
-    partitions; the row id (fixed when the input is read) orders identical
-    copies.  Each partition then knows the local order of its rows; a small
-    table of per-(symbol, partition) row counts gives every partition its
-    symbol's offset, which is joined back.  Intended for the split path only:
-    it writes the numbered rows once to the checkpoint folder.
-    """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    keyed = df.withColumn("_uid", F.monotonically_increasing_id())
-    order = [F.col("symbol").asc(), *bar_order(), F.col("_uid").asc()]
-    # Range bounds are sampled, so two evaluations could cut the data differently; the
-    # numbered rows are checkpointed (to the cluster's checkpoint folder) so the counts and
-    # the rows they are joined back to come from one and the same evaluation.
-    ranged = (
-        keyed.repartitionByRange(int(n), *order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_pid": F.spark_partition_id(), "_m": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
-    )
-    counts = ranged.groupBy("symbol", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
-    before = Window.partitionBy("symbol").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (
-        ranged.join(offsets.select("symbol", "_pid", "_off", "_m0"), ["symbol", "_pid"])
-        .withColumn("_pos", F.col("_off") + F.col("_m") - F.col("_m0"))
-        .drop("_uid", "_pid", "_m", "_off", "_m0")
-    )
-
-
-def largest_symbol_rows(clean: DataFrame) -> int:
-    """Rows of the largest symbol (one partial aggregation)."""
-    top = clean.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
-def technical_indicators_balanced(clean: DataFrame, max_symbol_rows=1_000_000, **kwargs) -> DataFrame:
-    """The technical table, split per symbol only when some symbol exceeds ``max_symbol_rows`` rows.
-
-    A symbol's bars are bounded by the trading calendar unless bars repeat;
-    the check costs one aggregation and keeps the single-shuffle plan for
-    ordinary data.
-    """
-    if largest_symbol_rows(clean) <= max_symbol_rows:
-        return technical_indicators(clean, **kwargs)
-    return technical_indicators_split(clean, chunk_rows=max_symbol_rows, **kwargs)
-
-
 def with_custom_indicators(df: DataFrame, indicators: Mapping[str, Column]) -> DataFrame:
     """Add user-defined indicator columns.
 

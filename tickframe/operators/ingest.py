@@ -33,10 +33,6 @@ VENDOR_FIELD_NAMES = {
     "symbol": "Symbol",
 }
 
-# Dimension tables up to this many rows are broadcast to the join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 class MissingColumnsError(ValueError):
     """A source lacks required columns."""
 
@@ -45,16 +41,6 @@ class NoDataError(RuntimeError):
     """No requested symbol yielded any row."""
 
 
-def maybe_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``row_limit`` rows, else ``df`` unchanged.
-
-    The count runs one small job over the dimension table only; a larger
-    dimension is joined by shuffling both sides on the key instead.
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
 def normalize_vendor_columns(df: DataFrame) -> DataFrame:
     """Rename vendor field names (``4. close`` or ``close`` ...) to raw-bar names (``Close``).
 
@@ -81,9 +67,9 @@ def requested_symbols(universe: DataFrame) -> DataFrame:
 
 
 def select_universe(bars: DataFrame, universe: DataFrame, key="symbol", universe_key="symbol") -> DataFrame:
-    """Keep bars whose symbol is requested (exact text), as a semi join with the checked-size universe."""
+    """Keep bars whose symbol is requested (exact text), as a semi join."""
     u = universe.select(F.col(universe_key).alias(key)).distinct()
-    return bars.join(maybe_broadcast(u), key, "left_semi")
+    return bars.join(u, key, "left_semi")
 
 
 def enrich_metadata(bars: DataFrame, metadata: DataFrame, key="Symbol") -> DataFrame:
@@ -95,7 +81,7 @@ def enrich_metadata(bars: DataFrame, metadata: DataFrame, key="Symbol") -> DataF
         F.col("industry").alias("_industry"),
         F.lit(True).alias("_listed"),
     )
-    joined = bars.join(maybe_broadcast(meta), key, "left")
+    joined = bars.join(meta, key, "left")
     listed = F.coalesce(F.col("_listed"), F.lit(False))
     return joined.withColumns(
         {

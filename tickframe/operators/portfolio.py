@@ -122,16 +122,17 @@ def portfolio_drawdown(portfolio: DataFrame) -> DataFrame:
 def compounded_portfolio_index(portfolio: DataFrame, base=100.0) -> DataFrame:
     """Index compounding the daily mean returns, next to the summed index.
 
-    The running product of ``1 + r`` is taken as ``exp`` of a running sum of
-    ``log1p(r)``: a daily mean return of stocks with positive open and close
-    is always above -1, so every factor is positive.  NULL returns count as a
-    factor of 1.
+    The running product of ``1 + r`` is ``exp`` of a running sum of logarithms of
+    the factors' sizes; the number of negative factors gives its sign, and a zero
+    factor makes it zero from then on.  NULL returns count as a factor of 1.
     """
-    r = F.col("avg_daily_return")
-    log_growth = F.sum(F.coalesce(F.log1p(r), F.lit(0.0))).over(_date_running())
+    factor = F.coalesce(1 + F.col("avg_daily_return"), F.lit(1.0))
+    log_size = F.sum(F.when(factor != 0, F.log(F.abs(factor))).otherwise(0.0)).over(_date_running())
+    flips = F.count_if(factor < 0).over(_date_running())
+    sign = F.when(F.count_if(factor == 0).over(_date_running()) > 0, 0.0).when(flips % 2 == 1, -1.0).otherwise(1.0)
     return portfolio.select(
         "trade_date",
         "avg_daily_return",
-        (F.lit(base) * F.exp(log_growth)).alias("compounded_index"),
+        (F.lit(base) * sign * F.exp(log_size)).alias("compounded_index"),
         F.col("portfolio_value_normalized").alias("summed_index"),
     )

@@ -24,7 +24,6 @@ from tickframe import schemas
 from tickframe.functions import BAR_ORDER, TIE_BREAK
 from tickframe.operators.clean import with_bar_measures
 from tickframe.operators.indicators import technical_indicators
-from tickframe.operators.ingest import maybe_broadcast
 from tickframe.operators.revisions import latest_usable_revisions, revision_bars
 from tickframe.sources import tables
 
@@ -84,13 +83,13 @@ def merged_clean_bars(clean: DataFrame, revisions: DataFrame) -> DataFrame:
         F.min("industry").alias("industry"),
     )
     revised = revision_bars(latest).drop("source", "revision_id")
-    revised = with_bar_measures(revised.join(maybe_broadcast(meta), "symbol", "left"))
+    revised = with_bar_measures(revised.join(meta, "symbol", "left"))
     return kept.select(*schemas.CLEAN_COLUMNS).unionByName(revised.select(*schemas.CLEAN_COLUMNS))
 
 
 def recomputed_rows(stored: DataFrame, revisions: DataFrame, first_change: DataFrame) -> DataFrame:
     """Technical rows from each affected symbol's first change on, after merging the revisions."""
-    bars = stored.select(*schemas.CLEAN_COLUMNS).join(maybe_broadcast(first_change), "symbol")
+    bars = stored.select(*schemas.CLEAN_COLUMNS).join(first_change, "symbol")
     # Latest warm-up rows first: descending bar order (NULLs last mirrors ascending NULLs first).
     desc = [F.col(c).desc_nulls_last() for c in (*BAR_ORDER, *TIE_BREAK)]
     before = bars.where(F.col("trade_date") < F.col("first_change"))
@@ -102,7 +101,7 @@ def recomputed_rows(stored: DataFrame, revisions: DataFrame, first_change: DataF
     merged = merged_clean_bars(window_bars, revisions)
     return (
         technical_indicators(merged)
-        .join(maybe_broadcast(first_change), "symbol")
+        .join(first_change, "symbol")
         .where(F.col("trade_date") >= F.col("first_change"))
         .select(*schemas.TECHNICAL_COLUMNS)
     )
@@ -121,7 +120,7 @@ def apply_revisions(spark: SparkSession, store: str, revisions: DataFrame, bucke
         touched = fresh.select(*LAYOUT).distinct()
         kept = (
             stored.join(F.broadcast(touched), LAYOUT, "left_semi")
-            .join(maybe_broadcast(first_change), "symbol", "left")
+            .join(first_change, "symbol", "left")
             .where(F.col("first_change").isNull() | (F.col("trade_date") < F.col("first_change")))
             .select(*schemas.TECHNICAL_COLUMNS, *LAYOUT)
         )

@@ -37,15 +37,8 @@ def load_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean.clean_bars(tables.read_raw_bars(spark, root))
 
 
-# Set to a row count to have every job check its largest symbol and split oversized ones.
-MAX_SYMBOL_ROWS_CONF = "spark.tickframe.maxSymbolRows"
-
-
 def load_technical(spark: SparkSession, root: str) -> DataFrame:
-    """The technical table; per-symbol windows, or the split evaluation when configured and needed."""
-    limit = spark.conf.get(MAX_SYMBOL_ROWS_CONF, None)
-    if limit:
-        return indicators.technical_indicators_balanced(load_clean(spark, root), max_symbol_rows=int(limit))
+    """The technical table over the clean bars."""
     return indicators.technical_indicators(load_clean(spark, root))
 
 
@@ -121,9 +114,9 @@ def custom_indicator_job(spark, root):
 
 def macd_job(spark, root):
     """12/26-bar EMAs of close, MACD, its 9-bar signal and histogram."""
-    from tickframe.operators.ema import macd_balanced
+    from tickframe.operators.ema import macd
 
-    return macd_balanced(load_clean(spark, root))
+    return macd(load_clean(spark, root))
 
 
 def rolling_risk_252_job(spark, root):
@@ -336,26 +329,32 @@ def stage_and_write(spark, root, out):
     universe = tables.read_symbol_universe(spark, root)
     meta = tables.read_company_metadata(spark, root)
     staged = ingest.stage_vendor_series(vendor, universe, meta)
-    staged.write.mode("overwrite").parquet(f"{out}/raw_stock_data")
+    # The report shows a failed fetch too; the old table is replaced only by one with rows.
+    ingest.missing_symbols(universe, vendor).write.mode("overwrite").parquet(f"{out}/missing_symbols")
+    ingest.ensure_some_data(staged).write.mode("overwrite").parquet(f"{out}/raw_stock_data")
     written = spark.read.schema(schemas.STAGED_RAW_BARS).parquet(f"{out}/raw_stock_data")
-    ingest.ensure_some_data(written)
-    missing = ingest.missing_symbols(universe, vendor)
-    missing.write.mode("overwrite").parquet(f"{out}/missing_symbols")
     return written, spark.read.parquet(f"{out}/missing_symbols")
 
 
+def store_table(spark, table, path):
+    """Replace the stored table at ``path``; returns it as read back."""
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def missing_symbols_job(spark, root):
     """Requested symbols with no vendor rows at all."""
     return ingest.missing_symbols(tables.read_symbol_universe(spark, root), tables.read_vendor_series(spark, root))
 
 
 def merge_vendor_fetch_job(spark, root):
-    """Upsert the vendor landing into the staged raw bars."""
-    return ingest.merge_vendor_fetch(
+    """Upsert the vendor landing into the staged raw bars; stores and returns the merged table."""
+    merged = ingest.merge_vendor_fetch(
         tables.read_raw_bars(spark, root),
         tables.read_vendor_series(spark, root),
         tables.read_company_metadata(spark, root),
     )
+    return store_table(spark, merged, f"{job_folder(spark, 'vendor_merge', root)}/raw_stock_data")
 
 
 def vendor_reconciliation_job(spark, root):
@@ -414,8 +413,9 @@ def end_to_end_refresh_job(spark, root):
 
 
 def revision_upsert_job(spark, root):
-    """Merge the latest usable deliveries into the clean bars."""
-    return revisions.revision_upsert(load_clean(spark, root), tables.read_bar_revisions(spark, root))
+    """Merge the latest usable deliveries into the clean bars; stores and returns the merged table."""
+    merged = revisions.revision_upsert(load_clean(spark, root), tables.read_bar_revisions(spark, root))
+    return store_table(spark, merged, f"{job_folder(spark, 'revision_merge', root)}/clean_bars")
 
 
 def bar_corrections_job(spark, root):

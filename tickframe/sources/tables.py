@@ -6,6 +6,8 @@ Parquet reader prune columns and push filters into the scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickframe import schemas
 
@@ -33,22 +35,40 @@ def read_raw_bars(
     return spark.read.schema(schemas.RAW_BARS).parquet(path or table_path(root, "raw_bars"))
 
 
+def vendor_fields(landed: DataFrame) -> DataFrame:
+    """The vendor series columns by name, whatever their order and with the vendor's own field names or plain ones.
+
+    Fails with the names of required fields that the files lack.
+    """
+    from tickframe.operators.ingest import VENDOR_FIELD_NAMES, MissingColumnsError
+
+    found = {VENDOR_FIELD_NAMES.get(name, name).lower(): name for name in landed.columns}
+    missing = [field.name.capitalize() for field in schemas.VENDOR_SERIES if field.name not in found]
+    if missing:
+        raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
+    return landed.select(
+        *(F.col(f"`{found[field.name]}`").cast(field.dataType).alias(field.name) for field in schemas.VENDOR_SERIES)
+    )
+
+
 def read_vendor_series(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "vendor_series", schemas.VENDOR_SERIES)
+    return vendor_fields(spark.read.parquet(table_path(root, "vendor_series")))
 
 
 def read_vendor_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Vendor files landed one folder per fetched symbol (``<path>/symbol=XYZ/...``).
 
-    All folders are read in one parallel scan.  ``symbol`` comes from the folder
-    name and is declared as text, so ``symbol=0700`` stays ``'0700'``.
+    All folders are read in one parallel scan.  CSV columns are matched by the
+    header, and a file whose header differs from the first one fails the read.
+    ``symbol`` comes from the folder name and is declared as text, so
+    ``symbol=0700`` stays ``'0700'``.
     """
-    reader = spark.read.schema(schemas.VENDOR_SERIES).option("basePath", path)
-    if fmt == "csv":
-        df = reader.option("header", True).csv(path)
-    else:
-        df = reader.format(fmt).load(path)
-    return df.select(*schemas.VENDOR_SERIES.fieldNames())
+    reader = spark.read.option("basePath", path)
+    if fmt != "csv":
+        return vendor_fields(reader.schema(schemas.VENDOR_SERIES).format(fmt).load(path))
+    names = [name for name in reader.option("header", True).csv(path).columns if name != "symbol"]
+    text = T.StructType([T.StructField(name, T.StringType()) for name in [*names, "symbol"]])
+    return vendor_fields(spark.read.option("basePath", path).schema(text).option("header", True).option("enforceSchema", False).csv(path))
 
 
 def read_company_metadata(spark: SparkSession, root: str) -> DataFrame:
