@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tickframe import schemas
 from tickframe.functions import SYMBOL_BARS, last_n, ma_signal, ratio, rsi_signal, trend_signal
 from tickframe.functions.signals import DEFAULT_TOLERANCE
-from tickframe.functions.windows import 
 
 
 def with_moving_averages(df: DataFrame, periods=(5, 20, 50), price="close_price", win=SYMBOL_BARS) -> DataFrame:
