@@ -144,23 +144,26 @@ def current_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _split(source: str):
+def _split(spark: SparkSession, source: str):
+    """The folder to watch and the file names to take: a table is one file or a folder of part files."""
     source = source.rstrip("/")
-    if source.endswith(".parquet"):
-        head, _, name = source.rpartition("/")
-        return head, name
-    return source, "*.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return source, "*.parquet"
+    head, _, name = source.rpartition("/")
+    return head, name
 
 
 def run_bar_ingest(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Process every delivery that has landed at ``source`` and return the current bars."""
-    source_dir, pattern = _split(source)
+    source_dir, pattern = _split(spark, source)
     start_bar_ingest(spark, source_dir, pattern, folder, with_totals=False).awaitTermination()
     return current_bars(spark, folder)
 
 
 def run_daily_totals(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Process every delivery that has landed at ``source`` and return the current daily totals."""
-    source_dir, pattern = _split(source)
+    source_dir, pattern = _split(spark, source)
     start_bar_ingest(spark, source_dir, pattern, folder, with_totals=True).awaitTermination()
     return current_daily_totals(spark, folder)
