@@ -1,13 +1,16 @@
 """Approximate summaries within their bounds, idempotent merges, close matrix order, top movers."""
 
+import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import clean_frame
 from tests.conftest import data_dir
-from tickframe.operators import distribution, ingest, matrix, reports, revisions
+from tickframe.operators import attribution, distribution, ingest, matrix, reports, revisions
 from tickframe.operators.clean import clean_bars
-from tickframe.sources import tables
+from tickframe.sources import sinks, tables
 
 
 def test_quantiles_are_data_values_within_rank_bound(spark):
@@ -77,5 +80,34 @@ def test_top_movers_ranks(spark):
     movers = reports.daily_top_movers(clean)
     counts = movers.groupBy("trade_date", "direction").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
     assert counts.where((F.col("m") != F.col("n")) | (F.col("n") > 5)).count() == 0
+    # Each ranking drops all but the first rows of a day before the shuffle.
     plan = movers._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1
+    assert plan.count("WindowGroupLimit") == 4
+
+
+def test_close_matrix_keeps_symbols_apart_that_differ_only_in_case(spark, scratch):
+    day = dt.date(2026, 3, 2)
+    long = spark.createDataFrame([(day, "AB", 1.5, 1), (day, "ab", 2.5, 2)], "date date, symbol string, close double, requested_order int")
+    wide = matrix.close_matrix_wide(long, ["ab", "AB"])
+    assert wide.columns == ["date", "ab", "AB"] and [tuple(r) for r in wide.collect()] == [(day, 2.5, 1.5)]
+    with sinks.case_sensitive_names(spark):
+        sinks.write_csv_table(wide, f"{scratch}/closes", sort_by=["date"], single_file=True)
+    stored = sinks.read_csv_by_position(spark, f"{scratch}/closes", wide.schema)
+    assert stored.columns == ["date", "ab", "AB"]
+    assert [tuple(r) for r in stored.collect()] == [(day, 2.5, 1.5)]
+
+
+def test_return_contribution_by_hand(spark):
+    # Day 1: AAA +10 %, BBB -20 %, two rows share the day. Day 2: AAA +50 % alone.
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    rows = [("AAA", first, 10.0, 11.0, 10.0, 11.0, 5), ("BBB", first, 10.0, 10.0, 8.0, 8.0, 5), ("AAA", second, 10.0, 15.0, 10.0, 15.0, 5)]
+    got = {r.symbol: (r.n_days, r.contribution, r.share_positive) for r in attribution.symbol_return_contribution(clean_frame(spark, rows)).collect()}
+    assert got == {"AAA": (2, pytest.approx(0.55), 1.0), "BBB": (1, pytest.approx(-0.1), 0.0)}
+
+
+def test_top_movers_by_hand(spark):
+    day = dt.date(2026, 3, 2)
+    # BBB and CCC tie, so the smaller symbol comes first in both rankings.
+    rows = [("CCC", day, 10.0, 11.0, 10.0, 11.0, 5), ("BBB", day, 10.0, 11.0, 10.0, 11.0, 5), ("AAA", day, 10.0, 10.0, 9.0, 9.0, 5)]
+    got = sorted((r.direction, r.rank, r.symbol) for r in reports.daily_top_movers(clean_frame(spark, rows), k=2).collect())
+    assert got == [("gainer", 1, "BBB"), ("gainer", 2, "CCC"), ("loser", 1, "AAA"), ("loser", 2, "BBB")]

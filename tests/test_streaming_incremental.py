@@ -1,11 +1,13 @@
 """Streaming ingest against the batch rule, restarts, MACD by brute force, incremental refresh."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import trading_days
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tickframe import schemas
@@ -13,8 +15,16 @@ from tickframe.operators.clean import clean_bars
 from tickframe.operators.ema import macd
 from tickframe.operators.indicators import technical_indicators
 from tickframe.operators.revisions import latest_usable_revisions
-from tickframe.plans.incremental import apply_revisions, merged_clean_bars, read_technical_store, write_technical_store
+from tickframe.plans.incremental import (
+    apply_revisions,
+    incremental_indicator_refresh,
+    merged_clean_bars,
+    read_technical_store,
+    symbol_metadata,
+    write_technical_store,
+)
 from tickframe.sources import tables
+from tickframe.sources.sinks import finish_replacement, replace_partitions
 from tickframe.streaming.bar_ingest import current_bars, current_daily_totals, start_bar_ingest
 
 T0 = dt.datetime(2026, 3, 2, 21, 5)
@@ -101,10 +111,39 @@ def test_incremental_refresh_equals_full_recompute(spark, scratch):
     write_technical_store(technical_indicators(clean), store)
     apply_revisions(spark, store, revisions)
     got = read_technical_store(spark, store)
-    full = technical_indicators(merged_clean_bars(clean, revisions))
+    full = technical_indicators(merged_clean_bars(clean, revisions, symbol_metadata(clean)))
     assert_same_rows(spark_rows(got), spark_rows(full))
     # Rows before a symbol's first revised day equal its original technical rows.
     first = latest_usable_revisions(revisions).groupBy("symbol").agg(F.min("trade_date").alias("fc"))
     before = got.join(first, "symbol").where(F.col("trade_date") < F.col("fc")).drop("fc")
     orig = technical_indicators(clean).join(first, "symbol").where(F.col("trade_date") < F.col("fc")).drop("fc")
     assert_same_rows(spark_rows(before), spark_rows(orig))
+
+
+def test_second_refresh_reuses_the_store_and_knows_old_metadata(spark, scratch):
+    days = trading_days(dt.date(2025, 11, 3), 80)
+    # The industry stands only on the ten oldest bars, far before the rows that indicators look back on.
+    bars = [
+        (d.isoformat(), 10.0, 11.0, 9.0, 10.0 + i % 7, 100.0, "AAA", "AAA Corp", "Technology", "Software" if i < 10 else None)
+        for i, d in enumerate(days)
+    ]
+    spark.createDataFrame(bars, schemas.RAW_BARS).write.parquet(f"{scratch}/raw_bars.parquet")
+    change = (1, 1, "AAA", days[-2], 10.0, 12.0, 9.0, 11.5, 70.0, dt.datetime(2026, 3, 2, 21, 5))
+    spark.createDataFrame([change], schemas.BAR_REVISIONS).write.parquet(f"{scratch}/bar_revisions.parquet")
+
+    first = spark_rows(incremental_indicator_refresh(spark, scratch, f"{scratch}/out"))
+    oldest = sorted(glob.glob(f"{scratch}/out/stock_technical_data-*/year=2025/*.parquet"))
+    second = spark_rows(incremental_indicator_refresh(spark, scratch, f"{scratch}/out"))
+    assert_same_rows(second, first)
+    assert oldest and oldest == sorted(glob.glob(f"{scratch}/out/stock_technical_data-*/year=2025/*.parquet"))
+    revised = [dict(zip(first[0], row)) for row in first[1] if row[0] == days[-2]]
+    assert [(r["close_price"], r["volume"], r["industry"]) for r in revised] == [(11.5, 70, "Software")]
+
+
+def test_interrupted_replacement_is_finished(spark, scratch):
+    path = f"{scratch}/table"
+    replace_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "day int, value string"), path, "day")
+    # As if the run had stopped after writing the new rows and before putting them in place.
+    spark.createDataFrame([(2, "c")], "day int, value string").write.mode("overwrite").parquet(f"{path}-pending")
+    finish_replacement(spark, path, "day")
+    assert sorted((r.day, r.value) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "c")]

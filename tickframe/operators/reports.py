@@ -19,11 +19,19 @@ def _top_k(df: DataFrame, order, k: int, columns) -> DataFrame:
     )
 
 
+def _latest_first() -> list:
+    return [F.col("trade_date").desc(), F.col("symbol").asc(), F.col("close_price").desc()]
+
+
+def latest_rows(bars: DataFrame, k=5) -> DataFrame:
+    """The k most recent bars across symbols (date desc, symbol, close desc)."""
+    return bars.orderBy(*_latest_first()).limit(k)
+
+
 def latest_indicators(technical: DataFrame, k=5) -> DataFrame:
-    """The k most recent technical rows across symbols (date desc, symbol, close desc)."""
-    order = [F.col("trade_date").desc(), F.col("symbol").asc(), F.col("close_price").desc()]
+    """The technical rows of the k most recent bars, ranked."""
     cols = ["trade_date", "symbol", "close_price", "ma_20", "rsi", "ma_signal", "rsi_signal"]
-    return _top_k(technical, order, k, cols)
+    return _top_k(technical, _latest_first(), k, cols)
 
 
 def recent_portfolio(portfolio: DataFrame, k=5) -> DataFrame:
@@ -60,40 +68,22 @@ def latest_signals_by_symbol(technical: DataFrame) -> DataFrame:
 def daily_top_movers(clean: DataFrame, k=5) -> DataFrame:
     """Per trading day, the k biggest intraday gainers and losers by open-to-close return.
 
-    Both rankings share one shuffle on ``trade_date`` (a day holds one row per
-    traded symbol); each row is then emitted once per ranking it makes the
-    top k of.  Ties go to the smaller symbol, then the higher close.
+    Each ranking is its own branch with its own limit, which lets Spark keep
+    only k rows a day in each task before the shuffle.  Ties go to the smaller
+    symbol, then the higher close.
     """
-    rows = clean.where(F.col("daily_return").isNotNull()).select(
-        "trade_date", "symbol", "daily_return", "close_price", "volume"
-    )
-    tie = [F.col("symbol").asc(), F.col("close_price").desc()]
-    by_day = Window.partitionBy("trade_date")
-    ranked = rows.withColumns(
-        {
-            "_rg": F.row_number().over(by_day.orderBy(F.col("daily_return").desc(), *tie)),
-            "_rl": F.row_number().over(by_day.orderBy(F.col("daily_return").asc(), *tie)),
-        }
-    ).where((F.col("_rg") <= k) | (F.col("_rl") <= k))
-    both = F.explode(
-        F.array(
-            F.struct(F.lit("gainer").alias("direction"), F.col("_rg").alias("rank")),
-            F.struct(F.lit("loser").alias("direction"), F.col("_rl").alias("rank")),
-        )
-    ).alias("_d")
-    return (
-        ranked.select("*", both)
-        .where(F.col("_d.rank") <= k)
-        .select(
-            "trade_date",
-            F.col("_d.direction").alias("direction"),
-            F.col("_d.rank").cast("int").alias("rank"),
-            "symbol",
-            "daily_return",
-            "close_price",
-            "volume",
+    rows = clean.where(F.col("daily_return").isNotNull())
+
+    def ranked(direction: str, by) -> DataFrame:
+        order = Window.partitionBy("trade_date").orderBy(by, F.col("symbol").asc(), F.col("close_price").desc())
+        return (
+            rows.select("trade_date", "symbol", "daily_return", "close_price", "volume")
+            .withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k)
+            .select("trade_date", F.lit(direction).alias("direction"), "rank", "symbol", "daily_return", "close_price", "volume")
         )
-    )
+
+    return ranked("gainer", F.col("daily_return").desc()).unionByName(ranked("loser", F.col("daily_return").asc()))
 
 
 def symbol_coverage(clean: DataFrame) -> DataFrame:

@@ -1,66 +1,43 @@
 """Incremental refresh of a stored technical table after bar revisions.
 
-The technical table is stored partitioned by ``bucket`` (a hash of the
-symbol) and ``year`` of the trade date, so a day's deliveries, which touch
-recent days of many symbols, rewrite only the recent-year partitions of the
-buckets involved; older history is neither recomputed nor rewritten.
+The technical table is stored by year of the trade date.  Deliveries touch recent
+days, so only recent years are rewritten.
 
 For every symbol with a revised or inserted bar, only rows from its earliest
 changed trade date on can change.  Indicators look back at most 50 rows
 (``ma_50``; RSI needs 15 closes, volatility 20 returns), so the symbol's
 last 50 stored rows before that date are taken from the store as warm-up, the
 revisions are merged into the rows from the date on, and the indicators are
-recomputed over warm-up plus tail.  The touched partitions are then replaced
-in place with dynamic partition overwrite: their unaffected rows are kept as
-stored and the recomputed rows take the place of the old ones.  The result
-equals a full recompute over the merged bars.
+recomputed over warm-up plus tail.  The result equals a full recompute over the
+merged bars, and applying the same revisions again changes nothing.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.functions import BAR_ORDER, TIE_BREAK
-from tickframe.operators.clean import with_bar_measures
+from tickframe.operators.clean import clean_bars, with_bar_measures
 from tickframe.operators.indicators import technical_indicators
 from tickframe.operators.revisions import latest_usable_revisions, revision_bars
-from tickframe.sources import tables
+from tickframe.sources import sinks, tables
 
 # Rows of history the indicators look back over, current row excluded.
 LOOKBACK_ROWS = 50
 
-# Hash buckets of symbols in the store layout.  Raise it with the number of symbols (a few
-# hundred symbols per bucket keeps files large); a store must always be used with the same value.
-DEFAULT_BUCKETS = 8
 
-LAYOUT = ["bucket", "year"]
+def with_year(technical: DataFrame) -> DataFrame:
+    """Add the store's partition column."""
+    return technical.withColumn("year", F.year("trade_date"))
 
 
-def with_layout(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add the store's partition columns: symbol bucket and trade-date year."""
-    return df.withColumns(
-        {
-            "bucket": F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"),
-            "year": F.year("trade_date").cast("int"),
-        }
-    )
-
-
-def write_technical_store(technical: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store the technical table partitioned by (bucket, year), replacing all earlier content."""
-    (
-        with_layout(technical, buckets)
-        .repartition(*LAYOUT)
-        .write.mode("overwrite")
-        .partitionBy(*LAYOUT)
-        .parquet(path)
-    )
+def write_technical_store(technical: DataFrame, path: str) -> None:
+    """Store the technical table by year, replacing all earlier content."""
+    with_year(technical).hint("rebalance", F.col("year")).write.mode("overwrite").partitionBy("year").parquet(path)
 
 
-def read_technical_store(spark: SparkSession, path: str, with_partitions: bool = False) -> DataFrame:
-    stored = spark.read.parquet(path)
-    return stored if with_partitions else stored.select(*schemas.TECHNICAL_COLUMNS)
+def read_technical_store(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*schemas.TECHNICAL_COLUMNS)
 
 
 def changed_from(revisions: DataFrame) -> DataFrame:
@@ -68,22 +45,21 @@ def changed_from(revisions: DataFrame) -> DataFrame:
     return latest_usable_revisions(revisions).groupBy("symbol").agg(F.min("trade_date").alias("first_change"))
 
 
-def merged_clean_bars(clean: DataFrame, revisions: DataFrame) -> DataFrame:
+def symbol_metadata(clean: DataFrame) -> DataFrame:
+    """Each symbol's company name, sector and industry: the least value where its bars disagree."""
+    return clean.groupBy("symbol").agg(*(F.min(name).alias(name) for name in ("company_name", "sector", "industry")))
+
+
+def merged_clean_bars(clean: DataFrame, revisions: DataFrame, metadata: DataFrame) -> DataFrame:
     """Clean bars after the revision upsert (13 columns).
 
-    Bars that no revision replaces pass through unchanged.  Revision rows
-    get their symbol's company name, sector and industry from the clean bars
-    (the least value when a symbol's bars disagree) and the per-bar measures.
+    Bars that no revision replaces pass through unchanged.  Revision rows get
+    their symbol's row of ``metadata`` and the per-bar measures.
     """
     latest = latest_usable_revisions(revisions)
     kept = clean.join(latest.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-    meta = clean.groupBy("symbol").agg(
-        F.min("company_name").alias("company_name"),
-        F.min("sector").alias("sector"),
-        F.min("industry").alias("industry"),
-    )
     revised = revision_bars(latest).drop("source", "revision_id")
-    revised = with_bar_measures(revised.join(meta, "symbol", "left"))
+    revised = with_bar_measures(revised.join(metadata, "symbol", "left"))
     return kept.select(*schemas.CLEAN_COLUMNS).unionByName(revised.select(*schemas.CLEAN_COLUMNS))
 
 
@@ -98,7 +74,8 @@ def recomputed_rows(stored: DataFrame, revisions: DataFrame, first_change: DataF
     )
     tail = bars.where(F.col("trade_date") >= F.col("first_change"))
     window_bars = warm.select(*schemas.CLEAN_COLUMNS).unionByName(tail.select(*schemas.CLEAN_COLUMNS))
-    merged = merged_clean_bars(window_bars, revisions)
+    # The metadata may stand on older bars than the warm-up rows.
+    merged = merged_clean_bars(window_bars, revisions, symbol_metadata(bars))
     return (
         technical_indicators(merged)
         .join(first_change, "symbol")
@@ -107,40 +84,37 @@ def recomputed_rows(stored: DataFrame, revisions: DataFrame, first_change: DataF
     )
 
 
-def apply_revisions(spark: SparkSession, store: str, revisions: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Update the stored technical table in place for the given revisions.
+def apply_revisions(spark: SparkSession, store: str, revisions: DataFrame) -> None:
+    """Update the stored technical table in place: the years from the earliest change on are replaced."""
+    first_change = changed_from(revisions)
+    stored = spark.read.parquet(store)
+    fresh = with_year(recomputed_rows(stored, revisions, first_change))
+    since = first_change.agg(F.year(F.min("first_change"))).scalar()
+    kept = (
+        stored.where(F.col("year") >= since)
+        .join(first_change, "symbol", "left")
+        .where(F.col("first_change").isNull() | (F.col("trade_date") < F.col("first_change")))
+        .drop("first_change")
+    )
+    sinks.replace_partitions(kept.unionByName(fresh), store, "year")
 
-    The replacement partitions are checkpointed first (to the cluster's
-    checkpoint folder) so the overwrite never reads the files it replaces.
-    """
-    first_change = changed_from(revisions).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored = read_technical_store(spark, store, with_partitions=True)
-        fresh = with_layout(recomputed_rows(stored, revisions, first_change), buckets)
-        touched = fresh.select(*LAYOUT).distinct()
-        kept = (
-            stored.join(F.broadcast(touched), LAYOUT, "left_semi")
-            .join(first_change, "symbol", "left")
-            .where(F.col("first_change").isNull() | (F.col("trade_date") < F.col("first_change")))
-            .select(*schemas.TECHNICAL_COLUMNS, *LAYOUT)
-        )
-        replacement = kept.unionByName(fresh.select(*schemas.TECHNICAL_COLUMNS, *LAYOUT)).checkpoint(eager=True)
-        (
-            replacement.repartition(*LAYOUT)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*LAYOUT)
-            .parquet(store)
-        )
-    finally:
-        first_change.unpersist()
+
+def files_version(table: DataFrame) -> str:
+    """A text that changes when the files of a table do."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "empty"
 
 
 def incremental_indicator_refresh(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Build the stored technical table from the staged bars, apply the deliveries incrementally, return it."""
-    from tickframe.operators.clean import clean_bars
+    """Apply the deliveries to the stored technical table and return it.
 
-    store = f"{folder}/stock_technical_data"
-    write_technical_store(technical_indicators(clean_bars(tables.read_raw_bars(spark, root))), store)
+    The table is computed in full only when none is stored yet for the staged bars as they are now.
+    """
+    raw = tables.read_raw_bars(spark, root)
+    store = f"{folder}/stock_technical_data-{files_version(raw)}"
+    if sinks.path_exists(spark, f"{store}/_SUCCESS"):
+        sinks.finish_replacement(spark, store, "year")
+    else:
+        write_technical_store(technical_indicators(clean_bars(raw)), store)
     apply_revisions(spark, store, tables.read_bar_revisions(spark, root))
     return read_technical_store(spark, store)

@@ -221,7 +221,7 @@ def symbol_max_drawdown_job(spark, root):
 
 def symbol_beta_job(spark, root):
     """Beta and correlation of each symbol against the portfolio."""
-    return attribution.symbol_beta_one_pass(load_clean(spark, root))
+    return attribution.symbol_beta(load_clean(spark, root))
 
 
 def symbol_return_contribution_job(spark, root):
@@ -240,8 +240,10 @@ def industry_return_correlation_job(spark, root):
 
 
 def latest_indicators_job(spark, root):
-    """The five most recent technical rows."""
-    return reports.latest_indicators(load_technical(spark, root))
+    """The five most recent technical rows; indicators are computed only for the symbols that hold them."""
+    bars = load_clean(spark, root)
+    symbols = reports.latest_rows(bars).select("symbol").distinct()
+    return reports.latest_indicators(indicators.technical_indicators(bars.join(symbols, "symbol", "left_semi")))
 
 
 def latest_signals_by_symbol_job(spark, root):
@@ -336,12 +338,6 @@ def stage_and_write(spark, root, out):
     return written, spark.read.parquet(f"{out}/missing_symbols")
 
 
-def store_table(spark, table, path):
-    """Replace the stored table at ``path``; returns it as read back."""
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def missing_symbols_job(spark, root):
     """Requested symbols with no vendor rows at all."""
     return ingest.missing_symbols(tables.read_symbol_universe(spark, root), tables.read_vendor_series(spark, root))
@@ -354,7 +350,7 @@ def merge_vendor_fetch_job(spark, root):
         tables.read_vendor_series(spark, root),
         tables.read_company_metadata(spark, root),
     )
-    return store_table(spark, merged, f"{job_folder(spark, 'vendor_merge', root)}/raw_stock_data")
+    return sinks.store_table(merged, f"{job_folder(spark, 'vendor_merge', root)}/raw_stock_data")
 
 
 def vendor_reconciliation_job(spark, root):
@@ -375,8 +371,9 @@ def close_matrix_export_job(spark, root):
     symbols = [r["symbol"] for r in order.collect()]
     wide = matrix.close_matrix_wide(matrix.close_matrix_long(series), symbols)
     path = f"{job_folder(spark, 'close_matrix', root)}/closes"
-    sinks.write_csv_table(wide, path, sort_by=["date"], single_file=True)
-    return sinks.read_csv_table(spark, path, wide.schema)
+    with sinks.case_sensitive_names(spark):
+        sinks.write_csv_table(wide, path, sort_by=["date"], single_file=True)
+    return sinks.read_csv_by_position(spark, path, wide.schema)
 
 
 # ---------------------------------------------------------------- stores and exports
@@ -415,7 +412,7 @@ def end_to_end_refresh_job(spark, root):
 def revision_upsert_job(spark, root):
     """Merge the latest usable deliveries into the clean bars; stores and returns the merged table."""
     merged = revisions.revision_upsert(load_clean(spark, root), tables.read_bar_revisions(spark, root))
-    return store_table(spark, merged, f"{job_folder(spark, 'revision_merge', root)}/clean_bars")
+    return sinks.store_table(merged, f"{job_folder(spark, 'revision_merge', root)}/clean_bars")
 
 
 def bar_corrections_job(spark, root):

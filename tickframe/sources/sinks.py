@@ -5,7 +5,12 @@ distinct from the empty string and write doubles at full precision, so a
 read-back with the declared schema returns the same values.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # CSV options used for both writing and reading, so a round trip is lossless:
 # with Spark's defaults an empty string is written as "" and NULL as nothing;
@@ -81,6 +86,59 @@ def read_csv_table(spark: SparkSession, path: str, schema, null_value=None) -> D
     )
 
 
+@contextmanager
+def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
+    """Let a table be written whose column names differ only in case."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def store_table(table: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path``; returns it as read back."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
+    """Replace those partitions of the table at ``path`` that ``rows`` has rows for.
+
+    The rows are first written whole beside the table, so they may derive from
+    the partitions that they replace.  If the run stops while partitions are
+    swapped, :func:`finish_replacement` completes the swap from that copy.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}-pending")
+    finish_replacement(rows.sparkSession, path, *keys)
+
+
+def finish_replacement(spark: SparkSession, path: str, *keys: str) -> None:
+    """Put the latest replacement in place; does nothing if none was written whole.  Repeating it is harmless."""
+    if not path_exists(spark, f"{path}-pending/_SUCCESS"):
+        return
+    (
+        spark.read.parquet(f"{path}-pending")
+        .hint("rebalance", *map(F.col, keys))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys)
+        .parquet(path)
+    )
+
+
+def read_csv_by_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """:func:`read_csv_table` for names that differ only in case: columns are taken in the order of ``schema``."""
+    places = T.StructType([T.StructField(f"column_{i}", field.dataType) for i, field in enumerate(schema)])
+    return spark.read.schema(places).options(**_csv_options("read")).csv(path).toDF(*schema.names)
+
+
 def write_partitioned_store(df: DataFrame, path: str, key: str = "symbol", fmt: str = "parquet") -> None:
     """Persist ``df`` partitioned by ``key`` (one folder per value), replacing earlier content.
 

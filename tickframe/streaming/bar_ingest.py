@@ -1,48 +1,49 @@
 """Streaming ingestion of bar deliveries into a current-bars table and daily totals.
 
-The stream reads delivery files with a declared schema and keeps, per
-(symbol, trade_date), the latest usable delivery (greatest ``ingested_at``,
-ties to the greater ``revision_id``) and the set of revision ids seen, as a
-streaming aggregation in ``update`` mode.  There is no watermark: a delivery
-is never dropped for being late, and the state holds one small row per
-symbol-day.
-
-Each micro-batch's updated keys are appended to a ``changes`` table
-partitioned by trade date, tagged with the batch id.  The current value of a
-key is its row from the greatest batch, so a batch replayed after a failure
-appends identical rows and changes nothing.  For daily totals the batch then
-re-aggregates just the trade dates it touched (partition pruning keeps that
-read small) and appends them, tagged the same way, to a ``totals`` table.  A
-correction therefore replaces a key's earlier contribution instead of adding
-to it, and the result does not depend on batch boundaries.
+The stream reads delivery files with a declared schema.  For each
+(symbol, trade_date) a table under the stream's folder holds the latest usable
+delivery (greatest ``ingested_at``, ties to the greater ``revision_id``) and the
+revision ids seen.  The table is partitioned by trade date.  A micro-batch is
+reduced to one row per key, merged with the stored rows of the dates it touches,
+and replaces those partitions; the totals of these dates follow.
+
+The table is the only state: nothing is kept in memory, no log grows, and no
+delivery is too late.  Merging takes a maximum and a union of sets, so a batch that
+is replayed after a failure changes nothing, and the result does not depend on
+batch boundaries.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions import usable_positive
-
-FIELDS = ["open", "high", "low", "close", "volume"]
+from tickframe.operators.revisions import REVISION_FIELDS, usable_revision
+from tickframe.sources.sinks import finish_replacement, path_exists, replace_partitions
 
 # Layout version of the stream's state and tables; a new layout starts a new folder
 # instead of resuming a checkpoint written by an incompatible one.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
+
+BAR_STATE = """symbol STRING, trade_date DATE, revision_ids ARRAY<BIGINT>,
+    best STRUCT<ingested_at: TIMESTAMP, revision_id: BIGINT, open: DOUBLE, high: DOUBLE, low: DOUBLE, close: DOUBLE, volume: DOUBLE>"""
+DAILY_TOTALS = "trade_date DATE, stocks_traded BIGINT, total_volume BIGINT, avg_close DOUBLE"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty before the first batch."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _latest_per_key(stream: DataFrame) -> DataFrame:
-    usable = usable_positive("close") & usable_positive("volume")
-    return stream.groupBy("symbol", "trade_date").agg(
-        F.max(F.when(usable, F.struct("ingested_at", "revision_id", *FIELDS))).alias("best"),
+def _latest_per_key(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy("symbol", "trade_date").agg(
+        F.max(F.when(usable_revision(), F.struct("ingested_at", "revision_id", *REVISION_FIELDS))).alias("best"),
         F.collect_set("revision_id").alias("revision_ids"),
     )
 
 
-def _reduce_changes(changes: DataFrame) -> DataFrame:
-    """Current row per key: the one from the greatest batch."""
-    latest = F.max(F.struct("batch_id", "best", "revision_ids")).alias("cur")
-    return changes.groupBy("symbol", "trade_date").agg(latest).select(
-        "symbol", "trade_date", F.col("cur.best").alias("best"), F.col("cur.revision_ids").alias("revision_ids")
+def _merged(states: DataFrame) -> DataFrame:
+    return states.groupBy("symbol", "trade_date").agg(
+        F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("revision_ids"))).alias("revision_ids")
     )
 
 
@@ -70,24 +71,22 @@ def _daily_totals(bars: DataFrame) -> DataFrame:
 
 
 def _batch_writer(folder: str, with_totals: bool):
-    changes_path = f"{folder}/changes"
-    totals_path = f"{folder}/totals"
+    bars_path, totals_path = f"{folder}/bars", f"{folder}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tagged.write.mode("append").partitionBy("trade_date").parquet(changes_path)
-        if not with_totals:
+        # The calendar bounds the number of dates.
+        dates = [r["trade_date"] for r in batch.select("trade_date").distinct().collect()]
+        if not dates:
             return
-        touched = [r["trade_date"] for r in batch.select("trade_date").distinct().collect()]
-        if not touched:
-            return
-        current = _reduce_changes(spark.read.parquet(changes_path).where(F.col("trade_date").isin(touched)))
-        totals = _daily_totals(_bars_from_state(current))
-        # Dates whose bars all became unusable keep a row with zero symbols, so they drop out on read.
-        dates = spark.createDataFrame([(d,) for d in touched], "trade_date date")
-        totals = dates.join(totals, "trade_date", "left").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        totals.write.mode("append").parquet(totals_path)
+        day = F.col("trade_date")
+        touched = F.when(day.isNull(), None in dates).otherwise(day.isin([d for d in dates if d is not None]))
+        before = _stored(spark, bars_path, BAR_STATE).where(touched)
+        replace_partitions(_merged(before.unionByName(_latest_per_key(batch))), bars_path, "trade_date")
+        if with_totals:
+            fresh = _daily_totals(_bars_from_state(_stored(spark, bars_path, BAR_STATE).where(touched)))
+            others = _stored(spark, totals_path, DAILY_TOTALS).where(~touched)
+            replace_partitions(others.unionByName(fresh), totals_path)
 
     return write
 
@@ -103,10 +102,12 @@ def start_bar_ingest(
 ):
     """Start the ingestion stream over ``source_dir`` (files matching ``file_pattern``, in any sub-folder).
 
-    State, checkpoint and tables live under ``folder``.  Returns the
+    Checkpoint and tables live under ``folder``.  Returns the
     ``StreamingQuery``; with ``available_now`` it processes what has landed
     and stops.
     """
+    finish_replacement(spark, f"{folder}/bars", "trade_date")
+    finish_replacement(spark, f"{folder}/totals")
     reader = (
         spark.readStream.schema(schemas.BAR_REVISIONS)
         .option("pathGlobFilter", file_pattern)
@@ -116,9 +117,7 @@ def start_bar_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
     writer = (
-        _latest_per_key(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(_batch_writer(folder, with_totals))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -127,21 +126,12 @@ def start_bar_ingest(
 
 def current_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The current bar of every symbol-day with a usable delivery."""
-    return _bars_from_state(_reduce_changes(spark.read.parquet(f"{folder}/changes")))
+    return _bars_from_state(_stored(spark, f"{folder}/bars", BAR_STATE))
 
 
 def current_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The current totals of every trade date with at least one current bar."""
-    totals = spark.read.parquet(f"{folder}/totals")
-    latest = totals.groupBy("trade_date").agg(
-        F.max(F.struct("batch_id", "stocks_traded", "total_volume", "avg_close")).alias("t")
-    )
-    return latest.where(F.col("t.stocks_traded").isNotNull()).select(
-        "trade_date",
-        F.col("t.stocks_traded").alias("stocks_traded"),
-        F.col("t.total_volume").alias("total_volume"),
-        F.col("t.avg_close").alias("avg_close"),
-    )
+    return _stored(spark, f"{folder}/totals", DAILY_TOTALS)
 
 
 def _split(spark: SparkSession, source: str):
