@@ -3,7 +3,8 @@
 The vocabulary's split pattern never joins a space to the text before it, so a
 text can be cut before each space and the parts encoded alone.  Only around
 runs of white space that hold a space does the cut change the ids; texts with
-such runs are encoded whole.
+such runs are encoded whole, and so are texts that spell out the vocabulary's own
+end mark, which is one token wherever it stands.
 """
 
 import base64
@@ -12,12 +13,15 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from tickframe.llm.text_arrays import TextBuffer, gather_ranges, hash_spans, text_buffer
 
 # The split pattern of the public byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The token that the vocabulary adds to its merges, and its id.
+END_MARK, END_MARK_ID = "<|endoftext|>", 50256
 SPACE_RUN = re.compile(r"\s \s")
 CONTROL_OR_SPACE = np.arange(256) <= 0x20
 # First bytes of the white space characters of Unicode in UTF-8.
@@ -28,13 +32,16 @@ class Vocabulary:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding(
-            "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}
+            "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={END_MARK: END_MARK_ID}
         )
         self.opens_with_space = np.zeros(max(table.values()) + 1, dtype=bool)
         self.opens_with_space[[rank for token, rank in table.items() if token[:1] == b" "]] = True
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text).astype("<u4")
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+
+    def encode_whole(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
 
     def encode_parts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all byte spans in a row, and where each span's ids begin (with the end).
@@ -82,10 +89,11 @@ def encode_texts(texts: pa.Array | pa.ChunkedArray, ranks: bytes, end_id: int) -
     first = np.searchsorted(starts, np.append(buffer.starts, len(buffer.data)))
     at = np.concatenate([[0], np.cumsum(lengths)])[first]
     out = [np.append(flat[i:j], np.uint32(end_id)) for i, j in zip(at[:-1], at[1:], strict=True)]
-    for i in _texts_with_space_runs(buffer):
-        text = texts[int(i)].as_py()
-        if SPACE_RUN.search(text):
-            out[i] = np.append(vocab.encode(text), np.uint32(end_id))
+    marked = np.flatnonzero(pc.fill_null(pc.match_substring(texts, END_MARK), False).to_numpy(zero_copy_only=False))
+    for i in np.union1d(_texts_with_space_runs(buffer), marked).astype(int).tolist():
+        text = texts[i].as_py()
+        if END_MARK in text or SPACE_RUN.search(text):
+            out[i] = np.append(vocab.encode_whole(text), np.uint32(end_id))
     return out
 
 
