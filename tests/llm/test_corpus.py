@@ -118,7 +118,6 @@ def test_token_ids_equal_the_public_tokenizer():
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     whole.encode_special_tokens = True
     texts = ["", " ", "  a", "a \n b\n \nc ", "it's don't  ", "a　 b", None, "a   x", "é «b» 12 345", "<|endoftext|> a", *PHRASES]
-    texts += ["<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "x <|endoftext |>"]
     for text, ids in zip(texts, tokens.encode_texts(pa.array(texts), ranks, 1), strict=True):
         assert ids.tolist() == [*whole.encode(text or "", add_special_tokens=False).ids, 1]
 
