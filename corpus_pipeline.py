@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickframe.llm.line_dedup import drop_shared_lines
 from tickframe.llm.mixing import mix_documents
-from tickframe.llm.near_duplicates import near_duplicate_classes
+from tickframe.llm.near_duplicates import drop_near_duplicates
 from tickframe.llm.packing import pack_documents
 from tickframe.llm.quality_model import GOOD_FROM, fit_quality_model, score_quality
 from tickframe.llm.scratch import materialize
@@ -30,9 +30,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, the document that names the class."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each class of near duplicates; rows without an id count like all others."""
+    return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tickframe.llm import (
     byte_spans,
     line_dedup,
@@ -109,6 +110,23 @@ def test_near_duplicate_classes(spark, docs, rows):
     assert near_duplicates.near_duplicate_classes(empty(spark)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_class_stays(spark):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(60))
+
+    rows = [(1, text("a")), (1, text("a")), (2, text("a") + " more"), (3, text("b")), (3, text("c")), (None, text("d"))]
+    rows += [(None, text("e")), (None, text("e")), (None, text("b")), (4, None), (None, "")]
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    expected = [rows[i] for i in (0, 3, 4, 5, 6, 9, 10)]
+    assert collections.Counter(map(tuple, found.collect())) == collections.Counter(expected)
+
+
+def test_mix_takes_rows_without_an_id_and_repeated_ids(spark):
+    rows = [(None if i % 2 else i // 4, f"{i} " + "word " * (20 + i % 9), "s") for i in range(400)]
+    found = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.text for r in found) == sorted(text for _, text, _ in rows)
+
+
 def test_token_ids_equal_the_public_tokenizer():
     from tokenizers import Tokenizer
 

@@ -15,7 +15,7 @@ each cell, so no task holds a whole source.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tickframe.llm.columns import word_count
-from tickframe.llm.scratch import materialize
+from tickframe.llm.scratch import materialize, with_row_keys
 from tickframe.llm.tables import read_documents
 
 WEIGHTS = (5, 2, 1)
@@ -53,6 +53,7 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 def taken_copies(sized: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to rows with ``doc_id``, ``source`` and ``size``.
 
+    Further columns order rows of equal size and id.
     No document is taken more than ``most`` times.  Reruns agree; equal rows may
     change places among themselves.  A source without words has no copies.
     """
@@ -82,6 +83,7 @@ def taken_copies(sized: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEI
 def _placed(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Each row with its source's figures and its ``place`` in the source's order of sizes."""
     cell = ["source_rank", "step", "part"]
+    order = ["size", "doc_id", *(name for name in sized.columns if name not in ("size", "doc_id", "source"))]
     rows = (
         sized.withColumnRenamed("source", "own")
         .join(targets, F.col("own").eqNullSafe(F.col("source")))
@@ -92,7 +94,7 @@ def _placed(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     earlier = Window.partitionBy("source_rank").orderBy("step", "part").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy(*cell).agg(F.count("*").alias("cell_rows"))
     cells = cells.select(*cell, F.coalesce(F.sum("cell_rows").over(earlier), F.lit(0)).alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("size", "doc_id"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy(*order))
     return rows.join(cells, cell).withColumn("place", place).drop("step", "part", "documents", "before")
 
 
@@ -103,12 +105,16 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents of the mix, each as often as it is taken.
 
-    Rows that share a ``doc_id`` are counted alone but repeated alike: each
-    appears as often as the first of them.  Rows without an id are left out.
+    Every row is drawn for itself, also if its id is missing or repeated.  The
+    hash of its text stands in for a missing id.
     """
-    copies = taken_copies(sized_documents(docs), seed).where("copies > 0")
-    copies = copies.groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
+    rows = with_row_keys(docs)
+    text_key = F.xxhash64("text")
+    sized = rows.select(
+        F.coalesce("doc_id", text_key).alias("doc_id"), "source", word_count(F.col("text")).alias("size"), text_key.alias("text_key"), "row_key"
+    )
+    copies = taken_copies(materialize(sized, "sizes"), seed).where("copies > 0").select("row_key", "copies")
+    repeated = rows.join(copies, "row_key").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 

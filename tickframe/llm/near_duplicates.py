@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickframe.llm.batches import text_slices
 from tickframe.llm.blocks import numbers
 from tickframe.llm.components import connected_components
-from tickframe.llm.scratch import materialize
+from tickframe.llm.scratch import materialize, with_row_keys
 from tickframe.llm.tables import read_documents
 from tickframe.llm.text_arrays import MIX_A, MIX_B, find_words, hash_runs, hash_spans, mix, runs_inside, text_buffer
 
@@ -67,7 +67,7 @@ def set_tokens(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def summarise(docs: DataFrame) -> DataFrame:
-    """One row per document: its id, a key of the row, a key of its shingle set, and its tokens; null for no words."""
+    """One row per document: its id, its ``row_key``, a key of its shingle set, and its tokens; null for no words."""
 
     def rows(batches):
         for batch in text_slices(batches, size=2 << 20):
@@ -82,8 +82,7 @@ def summarise(docs: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], batch["row_key"], pa.array(keys, pa.int64()), pa.array(tokens, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "set_key", "tokens"])
 
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    return keyed.mapInArrow(rows, "doc_id long, row_key long, set_key long, tokens binary")
+    return docs.select("doc_id", "text", "row_key").mapInArrow(rows, "doc_id long, row_key long, set_key long, tokens binary")
 
 
 def split_nodes(rows: DataFrame, runs: int) -> DataFrame:
@@ -165,7 +164,7 @@ def exact_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     members = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
     # The members grow with the corpus, so they are never broadcast, whatever their size today.
-    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(members.hint("merge"), "row_key")
+    texts = docs.select("text", "row_key").join(members.hint("merge"), "row_key")
     names = ["component", "block", "blocks", "set_key", "copies"]
 
     def shingles(batches):
@@ -222,18 +221,17 @@ def similar(sets: pa.ChunkedArray) -> np.ndarray:
     return 9 * common >= 4 * (sizes[:, None] + sizes[None, :])
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` for every document.
+def classified_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summaries of ``docs``, which have a ``row_key``, and their distinct sets with ``class_key`` and ``n_links``.
 
-    Documents are in one class if a chain of links joins them; the class is named
-    by its smallest id.  ``n_links`` counts the other documents that are alike
-    enough.  A text without words links to nothing and is its own class.
+    ``first`` of a set is its row with the smallest id, in a form that sorts rows without an id last.
     """
     rows = materialize(summarise(docs), "summaries")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     sets = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.min(F.struct("row_key", "tokens")).alias("row")
+        F.count("*").alias("copies"), F.min(first).alias("first"), F.min(F.struct("row_key", "tokens")).alias("row")
     )
-    sets = materialize(sets.select("set_key", "copies", "first_doc", "row.*"), "sets")
+    sets = materialize(sets.select("set_key", "copies", "first", "row.*"), "sets")
     groups = connected_components(likely_edges(sets))
     groups = groups.union(groups.select(F.col("component").alias("node"), "component").distinct())
     members = groups.withColumnRenamed("node", "set_key").join(sets.select("set_key", "row_key", "copies"), "set_key")
@@ -243,14 +241,39 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sets = (
         sets.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
         .join(counts, "set_key", "left")
-        .select("set_key", "first_doc", F.coalesce("component", "set_key").alias("class_key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("set_key", "first", F.coalesce("component", "set_key").alias("class_key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    names = sets.groupBy("class_key").agg(F.min("first_doc").alias("class_id"))
+    return rows, sets
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``n_links`` for every document.
+
+    Documents are in one class if a chain of links joins them; the class is named
+    by its smallest id.  ``n_links`` counts the other documents that are alike
+    enough.  A text without words links to nothing and is its own class.
+    """
+    rows, sets = classified_sets(docs.withColumn("row_key", F.xxhash64("doc_id", "text")))
+    names = sets.groupBy("class_key").agg(F.min("first.doc_id").alias("class_id"))
     found = rows.select("doc_id", "set_key").join(sets.join(names, "class_key"), "set_key", "left")
     class_id = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
     return found.select("doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Exactly one row of each class of near duplicates, that with the smallest id.
+
+    Rows count one by one, whether their ids are missing, repeated or unique.  A
+    row without an id stays only if none of its class has one.  A text without
+    words is like no other and stays.
+    """
+    docs_by_row = with_row_keys(docs)
+    rows, sets = classified_sets(docs_by_row)
+    kept = sets.groupBy("class_key").agg(F.min("first").alias("first")).select("first.row_key")
+    kept = kept.union(rows.where("set_key IS NULL").select("row_key"))
+    return docs_by_row.join(kept, "row_key", "left_semi").select(*docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class and number of links of every document."""
     return near_duplicate_classes(read_documents(spark, folder))

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from tickframe.session import shared_folder
 
@@ -18,3 +18,8 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/tickframe/llm/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def with_row_keys(frame: DataFrame) -> DataFrame:
+    """``frame`` with a ``row_key`` that no two rows share.  It is stored, so every later read finds the same keys."""
+    return materialize(frame.withColumn("row_key", F.monotonically_increasing_id()), "rows")
