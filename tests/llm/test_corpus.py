@@ -110,6 +110,17 @@ def test_near_duplicate_classes(spark, docs, rows):
     assert near_duplicates.near_duplicate_classes(empty(spark)).count() == 0
 
 
+def test_near_duplicates_meet_in_a_crowd_that_shares_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED", 50)
+    draw = np.random.default_rng(4)
+    tokens = draw.integers(0, 1 << 16, (300, near_duplicates.TOKENS)).repeat(2, axis=0)
+    tokens[:, :36] = tokens[0, :36]
+    tokens[1::2, 51:] = draw.integers(0, 1 << 16, (300, 13))
+    sets = spark.createDataFrame([(i, own.astype("<u2").tobytes()) for i, own in enumerate(tokens)], "set_key long, tokens binary")
+    found = {(min(r.a, r.b), max(r.a, r.b)) for r in near_duplicates.likely_edges(sets).collect()}
+    assert found == {(i, i + 1) for i in range(0, 600, 2)}
+
+
 def test_one_row_of_each_near_duplicate_class_stays(spark):
     def text(name):
         return " ".join(f"{name}{i}" for i in range(60))

@@ -5,9 +5,14 @@ is 0.8 or more.  A set is summarised by the smallest shingle under each of many
 hash functions; these are its tokens.  A run starts with all sets in one node and
 splits each node on a few sampled tokens, where a set follows every sampled token
 that it holds.  Similar sets share tokens, so they meet again in a small node,
-where all are compared.  Nodes that stay crowded are split further.  Each run
-finds a pair with a fixed chance, and runs are repeated until the chance to miss
-one is below one in a thousand.
+where all are compared.  Each run finds a pair with a fixed chance, and runs are
+repeated until the chance to miss one is below one in a thousand.
+
+A node is crowded if very many documents are near copies or share a passage.  The
+sets of a crowded node are compared in pairs of blocks, so any two still meet.
+Splitting it on more samples would not save work: every sampled token of the
+shared passage keeps the crowd together, once for each repeat that the chance to
+find a pair needs.
 
 What the join finds ties sets into groups.  Inside each group all sets are then
 compared exactly, block by block, which gives the links and the final classes.
@@ -86,14 +91,14 @@ def summarise(docs: DataFrame) -> DataFrame:
 
 
 def split_nodes(rows: DataFrame, runs: int) -> DataFrame:
-    """Send each ``set_key`` with ``tokens`` from its ``node`` down ``LEVELS`` levels, ``runs`` times."""
+    """Send each ``set_key`` with ``tokens`` from one common node down ``LEVELS`` levels, ``runs`` times."""
 
     def descend(batches):
         salts = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * MIX_A)
         limit = np.uint64(int(TOKEN_CHANCE * 2**64))
         for batch in (b.slice(i, 2000) for b in batches for i in range(0, b.num_rows, 2000)):
             tokens = np.frombuffer(b"".join(batch["tokens"].to_pylist()), "<u2").reshape(-1, TOKENS).astype(np.uint64)
-            origin = batch["node"].to_numpy(zero_copy_only=False).astype(np.uint64)
+            origin = np.zeros(len(tokens), np.uint64)
             for run in range(runs):
                 at, node = np.arange(len(origin)), mix(origin ^ np.uint64((run + 1) * 0x51ED270B))
                 for _ in range(LEVELS):
@@ -103,7 +108,7 @@ def split_nodes(rows: DataFrame, runs: int) -> DataFrame:
                 keys = batch["set_key"].take(pa.array(at))
                 yield pa.RecordBatch.from_arrays([pa.array(node.astype(np.int64)), keys], ["node", "set_key"])
 
-    return rows.select("node", "set_key", "tokens").mapInArrow(descend, "node long, set_key long")
+    return rows.select("set_key", "tokens").mapInArrow(descend, "node long, set_key long")
 
 
 def shared_nodes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -123,14 +128,28 @@ def groups_of(alike: np.ndarray) -> np.ndarray:
         labels = lower
 
 
+def paired_blocks(nodes: DataFrame) -> DataFrame:
+    """Leaves of bounded size for crowded nodes: any two sets of a node share a leaf.
+
+    Runs find the same crowd again and again.  Nodes with the same smallest set
+    are therefore taken as one crowd, in which a set stands once.
+    """
+    names = nodes.groupBy("node").agg(F.min("set_key").alias("crowd"))
+    crowds = nodes.join(names, "node").groupBy("crowd", "set_key").agg(F.min("tokens").alias("tokens"))
+    crowds = materialize(crowds, "crowds")
+    sizes = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / CROWDED).alias("blocks"))
+    block = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    pairs = crowds.join(sizes, "crowd").withColumn("block", block).withColumn("other", other)
+    leaf = F.xxhash64("crowd", F.least("block", "other"), F.greatest("block", "other"))
+    return pairs.select(leaf.alias("leaf"), "set_key", "tokens")
+
+
 def likely_edges(sets: DataFrame) -> DataFrame:
     """Edges that tie together the sets which the join finds alike."""
-    found = shared_nodes(split_nodes(sets.withColumn("node", F.lit(0).cast("long")), RUNS), sets)
-    crowded = shared_nodes(split_nodes(found.where(F.col("size") > CROWDED), 1), sets)
-    leaves = found.where(F.col("size") <= CROWDED).unionByName(crowded)
-    # A node that splitting leaves crowded consists of near copies; its parts differ from node to node, so the copies all meet.
-    part = F.pmod(F.xxhash64("node", "set_key"), F.ceil(F.col("size") / CROWDED))
-    leaves = leaves.withColumn("leaf", F.xxhash64("node", part)).select("leaf", "set_key", "tokens")
+    found = shared_nodes(split_nodes(sets, RUNS), sets)
+    leaves = found.where(F.col("size") <= CROWDED).select(F.col("node").alias("leaf"), "set_key", "tokens")
+    leaves = leaves.unionByName(paired_blocks(found.where(F.col("size") > CROWDED)))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("leaf")
