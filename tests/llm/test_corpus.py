@@ -200,6 +200,15 @@ def test_text_statistics_and_verdict(spark):
     assert found[4].n_words == 0 and found[4].base_failed
 
 
+def test_every_document_labelled_good_is_trusted(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(quality_rules, "read_documents", lambda *_: spark.createDataFrame([(1, "a b")], "doc_id long, text string"))
+    monkeypatch.setattr(quality_rules, "read_labels", lambda *_: spark.range(60_000).selectExpr("id AS doc_id", "1 AS quality"))
+    monkeypatch.setattr(quality_rules, "cell_weights", lambda _, trusted: given.append(trusted.count()) or np.zeros(2 * quality_rules.CELLS))
+    quality_rules.quality_rules_job(spark, "")
+    assert given == [60_000]
+
+
 def test_classifiers_on_unseen_texts():
     draw = random.Random(1)
     plain = [" ".join(draw.choice(["sun", "moon", "tree", "road", "house", "lake"]) for _ in range(40)) for _ in range(200)]

@@ -15,7 +15,6 @@ from tickframe.llm.tables import read_documents, read_labels
 
 CELLS = 1 << 14
 MIN_SCORE = -0.2
-TRUSTED_DOCUMENTS = 50_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
@@ -82,10 +81,10 @@ def ngram_cells(docs: DataFrame, *keep: str) -> DataFrame:
 def cell_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """For each cell, the log of its share among trusted documents over its share in the corpus.
 
-    ``trusted`` holds the ids of at most ``TRUSTED_DOCUMENTS`` documents.  One is
-    added to each count, so a cell that trusted documents lack keeps a finite weight.
+    ``trusted`` holds distinct ids of any number of documents.  One is added to
+    each count, so a cell that trusted documents lack keeps a finite weight.
     """
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("is_trusted"))), "doc_id", "left")
+    marked = docs.join(trusted.select("doc_id", F.lit(1).alias("is_trusted")), "doc_id", "left")
     cells = ngram_cells(marked, "is_trusted").select("is_trusted", F.explode(F.array("one", "two")).alias("cell"))
     cells = cells.where("cell IS NOT NULL")
     counts = cells.groupBy("cell").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target")).toPandas()
@@ -118,16 +117,15 @@ def score_documents(docs: DataFrame, weights: np.ndarray, min_score: float = MIN
     )
 
 
-def trusted_sample(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of at most ``most`` documents that are labelled as good, picked by hash."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents that are labelled as good."""
+    return labels.where("quality = 1").select("doc_id").distinct()
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    weights = cell_weights(docs, trusted_sample(read_labels(spark, folder)))
+    weights = cell_weights(docs, trusted_documents(read_labels(spark, folder)))
     return score_documents(docs, weights).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
