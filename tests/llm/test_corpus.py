@@ -8,10 +8,12 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickframe.llm import (
     byte_spans,
+    labelled,
     line_dedup,
     mixing,
     near_duplicates,
@@ -209,6 +211,15 @@ def test_every_document_labelled_good_is_trusted(spark, monkeypatch):
     assert given == [60_000]
 
 
+def test_a_very_long_text_does_not_end_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(labelled, "TRAINING_BYTES", 5000)
+    ids = spark.range(40).withColumnRenamed("id", "doc_id").where(~labelled.held_out(F.col("doc_id")))
+    first = ids.orderBy(F.xxhash64("doc_id")).first().doc_id
+    text = F.when(F.col("doc_id") == first, F.repeat(F.lit("x"), 6000)).otherwise("short")
+    sample = labelled.training_sample(ids.select("doc_id", F.lit("en").alias("lang"), text.alias("text")), ids.selectExpr("doc_id", "doc_id % 2 AS toxic"), "toxic")
+    assert sample["text"].to_pylist() == ["short"] * (ids.count() - 1)
+
+
 def test_classifiers_on_unseen_texts():
     draw = random.Random(1)
     plain = [" ".join(draw.choice(["sun", "moon", "tree", "road", "house", "lake"]) for _ in range(40)) for _ in range(200)]

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 FOLDS = 5
 TRAINING_DOCUMENTS = 6000
 TRAINING_BYTES = 24 << 20
+# Texts that take more than this part of the bytes come after all others, shortest first.
+LONG_SHARE = 0.01
 
 
 def held_out(doc_id: Column) -> Column:
@@ -18,8 +20,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int =
     """``text``, ``lang`` and ``label`` of at most ``most`` labelled documents, picked by hash.
 
     Only ids outside the held-out fold are taken, and as many of label 0 as of
-    label 1 where there are enough.  Texts come in the order of their hash until
-    they fill ``TRAINING_BYTES``; null texts count as empty.
+    label 1 where there are enough.  Texts come in the order of their hash, very
+    long ones last, until they fill ``TRAINING_BYTES``; null texts count as empty.
     """
     order = F.xxhash64("doc_id")
     known = labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
@@ -27,6 +29,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int =
     zeros, ones = (known.where(F.col("label") == value).orderBy(order, "doc_id").limit(most // 2) for value in (0, 1))
     texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(zeros.union(ones)), "doc_id")
-    sizes = np.cumsum([r.size for r in rows.select(order.alias("o"), F.octet_length("text").alias("size")).orderBy("o").collect()])
+    size = F.octet_length("text")
+    rows = rows.withColumn("place", F.struct(F.greatest(size, F.lit(int(LONG_SHARE * TRAINING_BYTES))).alias("size"), order.alias("hash")))
+    sizes = np.cumsum([r.size for r in rows.select("place", size.alias("size")).orderBy("place").collect()])
     fitting = int(np.searchsorted(sizes, TRAINING_BYTES, side="right"))
-    return rows.orderBy(order, "text").limit(max(fitting, 1)).select("text", "lang", "label").toArrow()
+    return rows.orderBy("place", "text").limit(max(fitting, 1)).select("text", "lang", "label").toArrow()
