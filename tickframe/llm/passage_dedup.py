@@ -1,12 +1,10 @@
-"""Remove passages that repeat from earlier documents, found with partitioned suffix trees.
-
-Each word opens a suffix of its document.  Suffixes are dealt to groups by their
-first words.  The dividing prefixes have different lengths: a frequent first word
-is divided further by the words after it, so that every group fits in memory.  A
-group's suffixes form one subtree.  Its nodes ``window`` words deep with two or
-more leaves are the repeats; deeper nodes add nothing, since a longer repeat is a
-row of such nodes.  So suffixes are cut to that depth, and a node is known by a
-64-bit hash of its path.
+"""Remove passages that repeat from earlier documents, found by hashes of fixed windows.
+
+Each run of ``window`` words is known by a 64-bit hash.  Windows are dealt to
+groups by their first words.  The dividing prefixes have different lengths: a
+frequent first word is divided further by the words after it, so that every group
+fits in memory.  A hash that a group holds twice or more is a repeat.  A longer
+repeat is a row of such windows, so longer ones need no search of their own.
 """
 
 import numpy as np
