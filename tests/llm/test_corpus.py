@@ -246,3 +246,13 @@ def test_nearest_vectors_recall(spark):
     np.fill_diagonal(scores, -np.inf)
     right = sum(len(hits[q] & set(np.lexsort((np.arange(1500), -scores[q]))[:10].tolist())) for q in range(0, 1500, 100))
     assert len(hits) == 15 and right >= 0.9 * 150
+
+
+def test_trusted_texts_are_found_by_a_small_map_of_ids(spark, monkeypatch):
+    texts = spark.range(3000).selectExpr("id AS doc_id", "'a b' AS text").union(spark.sql("SELECT 7L, 'again'")).union(spark.sql("SELECT NULL, 'none'"))
+    chosen = spark.range(0, 4000, 7).withColumnRenamed("id", "doc_id")
+    for bits in (24, 16, 15):
+        monkeypatch.setattr(quality_rules, "FILTER_BITS", bits)
+        found = quality_rules.texts_of(texts, chosen)
+        assert sorted(r.doc_id for r in found.collect()) == sorted([*range(0, 3000, 7), 7])
+    assert quality_rules.texts_of(texts, chosen.where("false")).count() == 0

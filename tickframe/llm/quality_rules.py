@@ -19,6 +19,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
 PLACE_BITS = 26
+# A bit map of 2**24 hashed ids, in pages of 2**15 bits.
+FILTER_BITS, PAGE_BITS = 24, 15
 
 
 def repeated_words(parts: Column) -> Column:
@@ -78,22 +80,40 @@ def ngram_cells(docs: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, one.cast("int").alias("one"), two.cast("int").alias("two"))
 
 
+def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is among the distinct ids of ``chosen``.
+
+    A bit map of hashed ids first leaves out most of the others, so that few texts are
+    shuffled for the join.  Its size is fixed, whatever the number of ids.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    page, bit = F.shiftright(place, PAGE_BITS), place.bitwiseAND((1 << PAGE_BITS) - 1)
+    pages = chosen.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    powers = F.array(*(F.lit(1 << i) for i in range(8)))
+    marked = byte.bitwiseAND(powers[bit.bitwiseAND(7).cast("int")]) != 0
+    likely = docs.withColumn("page", page).join(F.broadcast(pages), "page").where(marked).select(*docs.columns)
+    # An inner join: a semi join would be moved below the filter and shuffle every text.
+    return likely.join(chosen.select("doc_id").hint("merge"), "doc_id")
+
+
+def cell_counts(docs: DataFrame) -> np.ndarray:
+    """How often each cell occurs in the documents, plus one."""
+    cells = ngram_cells(docs).select(F.explode(F.array("one", "two")).alias("cell")).where("cell IS NOT NULL")
+    found = cells.groupBy("cell").agg(F.count("*").alias("times")).toPandas()
+    counts = np.ones(2 * CELLS)
+    counts[found["cell"].to_numpy(dtype=int)] += found["times"].to_numpy(dtype=float)
+    return counts
+
+
 def cell_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """For each cell, the log of its share among trusted documents over its share in the corpus.
 
-    ``trusted`` holds distinct ids of any number of documents.  One is added to
-    each count, so a cell that trusted documents lack keeps a finite weight.
+    ``trusted`` holds distinct ids of any number of documents.  One is added to each
+    count, so a cell that trusted documents lack keeps a finite weight.
     """
-    marked = docs.join(trusted.select("doc_id", F.lit(1).alias("is_trusted")), "doc_id", "left")
-    cells = ngram_cells(marked, "is_trusted").select("is_trusted", F.explode(F.array("one", "two")).alias("cell"))
-    cells = cells.where("cell IS NOT NULL")
-    counts = cells.groupBy("cell").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target")).toPandas()
-    shares = []
-    for column in ("target", "raw"):
-        cell_counts = np.ones(2 * CELLS)
-        cell_counts[counts["cell"].to_numpy(dtype=int)] += counts[column].to_numpy(dtype=float)
-        shares.append(cell_counts / cell_counts.sum())
-    return np.log(shares[0] / shares[1])
+    target, raw = cell_counts(texts_of(docs, trusted)), cell_counts(docs)
+    return np.log(target / target.sum() / (raw / raw.sum()))
 
 
 def score_documents(docs: DataFrame, weights: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
