@@ -256,3 +256,34 @@ def test_trusted_texts_are_found_by_a_small_map_of_ids(spark, monkeypatch):
         found = quality_rules.texts_of(texts, chosen)
         assert sorted(r.doc_id for r in found.collect()) == sorted([*range(0, 3000, 7), 7])
     assert quality_rules.texts_of(texts, chosen.where("false")).count() == 0
+
+
+def plain_targets(sizes, weights=(5, 2, 1), most=3):
+    """Shares by weight; sources over their limit are set to it and the rest is shared again until none is over."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
+    full: dict = {}
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        open_ = [name for name in names if name not in full]
+        shares = {name: left * weight[name] / sum(weight[n] for n in open_) for name in open_}
+        over = {name: most * sizes[name] for name in open_ if shares[name] > most * sizes[name]}
+        if not over:
+            return full | shares
+        full |= over
+
+
+def test_small_sources_meet_their_targets_too(spark):
+    draw = random.Random(8)
+    names = ["", "a", "B", "é", None, *(f"s{i}" for i in range(9))]
+    rows = [(i, draw.choice(names[: 3 + i % 12]), int(10 ** draw.uniform(0, 3.3))) for i in range(500)]
+    rows += [(900, "tiny", 7), (901, "empty", 0), (902, "empty", 0)]
+    sizes, taken, targets = collections.Counter(), collections.Counter(), {}
+    for r in mixing.taken_copies(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect():
+        sizes[r.source] += r.size
+        taken[r.source] += r.copies * r.size
+        targets[r.source] = r.target
+    expected = plain_targets(sizes)
+    assert targets == pytest.approx(expected)
+    assert targets["tiny"] == 21 and taken["tiny"] == 21 and taken["empty"] == 0
+    assert all(abs(taken[name] - targets[name]) <= 0.03 * targets[name] for name in names)
