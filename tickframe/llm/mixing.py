@@ -21,7 +21,7 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # Documents of a source fall into cells by size, in steps of a ninth, and by hash.
 SIZE_STEPS = 8
-CELL_PARTS = 1024
+CELL_PARTS = 128
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
