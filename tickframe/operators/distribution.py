@@ -37,3 +37,10 @@ def approx_symbols_per_sector_year(clean: DataFrame, rsd=0.01) -> DataFrame:
             F.approx_count_distinct("symbol", rsd).alias("approx_symbols"),
         )
     )
+
+
+def symbol_volume_profile(clean: DataFrame) -> DataFrame:
+    """Per symbol and weekday (1 is Monday): bars, mean volume and exact median volume."""
+    return clean.groupBy("symbol", (F.weekday("trade_date") + 1).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("n_bars"), F.avg("volume").alias("mean_volume"), F.median("volume").alias("median_volume")
+    )

@@ -115,8 +115,12 @@ def with_custom_indicators(df: DataFrame, indicators: Mapping[str, Column]) -> D
     return df.withColumns(dict(indicators))
 
 
-def rolling_risk(clean: DataFrame, n=252, periods_per_year=252, returns="daily_return") -> DataFrame:
-    """Trailing n-bar annualised return, volatility and Sharpe ratio per bar."""
+def rolling_risk(clean: DataFrame, n=252, periods_per_year=252, returns="daily_return", with_bar_index=False) -> DataFrame:
+    """Trailing n-bar annualised return, volatility and Sharpe ratio per bar.
+
+    ``with_bar_index`` adds each row's place in its symbol's bar order.
+    """
+    index = ["bar_index"] if with_bar_index else []
     frame = last_n(n)
     vol = F.stddev_samp(returns).over(frame) * F.sqrt(F.lit(float(periods_per_year)))
     ret = F.avg(returns).over(frame) * F.lit(float(periods_per_year))
@@ -129,6 +133,7 @@ def rolling_risk(clean: DataFrame, n=252, periods_per_year=252, returns="daily_r
             F.count(returns).over(frame).alias("n_returns"),
             ret.alias("rolling_annualized_return"),
             vol.alias("rolling_annualized_volatility"),
+            *(F.row_number().over(SYMBOL_BARS.spec()).alias(name) for name in index),
         )
         .withColumn(
             "rolling_sharpe",
@@ -145,6 +150,7 @@ def rolling_risk(clean: DataFrame, n=252, periods_per_year=252, returns="daily_r
             "rolling_annualized_return",
             "rolling_annualized_volatility",
             "rolling_sharpe",
+            *index,
         )
     )
 

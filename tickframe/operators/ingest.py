@@ -124,7 +124,7 @@ def duplicate_bar_keys(raw: DataFrame) -> DataFrame:
     """Symbol-days (valid dates) occurring more than once, and whether their copies agree.
 
     Copies are compared on all ten columns with NULL equal to NULL and NaN
-    equal to NaN, by counting distinct rows per key.
+    equal to NaN, by counting distinct rows per key.  NaN counts as the greatest close.
     """
     rows = raw.withColumn("_d", parse_iso_date("Date")).where(F.col("_d").isNotNull())
     versions = rows.groupBy("Symbol", "_d", *[c for c in schemas.RAW_COLUMNS if c != "Symbol"]).agg(
@@ -135,8 +135,8 @@ def duplicate_bar_keys(raw: DataFrame) -> DataFrame:
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count(F.lit(1)).alias("n_versions"),
-            F.min(F.when(~F.isnan("Close"), F.col("Close"))).alias("min_close"),
-            F.max(F.when(~F.isnan("Close"), F.col("Close"))).alias("max_close"),
+            F.min("Close").alias("min_close"),
+            F.max("Close").alias("max_close"),
         )
         .where(F.col("n_rows") > 1)
         .select(

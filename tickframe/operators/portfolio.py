@@ -136,3 +136,40 @@ def compounded_portfolio_index(portfolio: DataFrame, base=100.0) -> DataFrame:
         (F.lit(base) * sign * F.exp(log_size)).alias("compounded_index"),
         F.col("portfolio_value_normalized").alias("summed_index"),
     )
+
+
+def sector_rotation(sector_daily: DataFrame) -> DataFrame:
+    """Per month and sector: trading days, summed equal-weight return and its rank among the month's sectors."""
+    monthly = sector_daily.groupBy(F.trunc("trade_date", "month").alias("month"), "sector").agg(
+        F.count(F.lit(1)).alias("n_days"), F.sum("avg_daily_return").alias("sector_return")
+    )
+    place = F.rank().over(Window.partitionBy("month").orderBy(F.desc_nulls_last("sector_return")))
+    return monthly.withColumn("rank", F.when(F.col("sector_return").isNotNull(), place))
+
+
+def longest_history(clean: DataFrame) -> DataFrame:
+    """The one symbol with the most trade dates, the smallest of several."""
+    days = clean.groupBy("symbol").agg(F.count_distinct("trade_date").alias("days"))
+    return days.orderBy(F.desc("days"), "symbol").limit(1).select("symbol")
+
+
+def benchmark_comparison(clean: DataFrame, benchmark: str | None = None, base=100.0, periods_per_year=252) -> DataFrame:
+    """The equal-weight portfolio next to a benchmark symbol, per date on which the benchmark has a return.
+
+    Returns are added, not compounded, and both indices start on the same date.  The
+    benchmark is the symbol with the longest history unless one is named.
+    """
+    own = clean.where(F.col("symbol") == benchmark) if benchmark else clean.join(longest_history(clean), "symbol", "left_semi")
+    own = own.where("daily_return IS NOT NULL").groupBy("trade_date").agg(F.avg("daily_return").alias("benchmark_return"))
+    both = own.join(daily_mean_return(clean).withColumnRenamed("avg_daily_return", "portfolio_return"), "trade_date")
+    active = F.col("portfolio_return") - F.col("benchmark_return")
+    last_year = Window.orderBy("trade_date").rowsBetween(1 - periods_per_year, Window.currentRow)
+    return both.select(
+        "trade_date",
+        "portfolio_return",
+        "benchmark_return",
+        (base * (1 + F.sum("portfolio_return").over(_date_running()))).alias("portfolio_index"),
+        (base * (1 + F.sum("benchmark_return").over(_date_running()))).alias("benchmark_index"),
+        active.alias("active_return"),
+        (F.stddev_samp(active).over(last_year) * F.sqrt(F.lit(float(periods_per_year)))).alias("tracking_error"),
+    )

@@ -8,7 +8,7 @@ grouped ``max``/``min`` over a struct whose leading fields are the ordering,
 so Spark aggregates partially before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import usable_positive
@@ -111,3 +111,33 @@ def delivery_latency(revisions: DataFrame, late_hours=48.0) -> DataFrame:
             F.count_if(F.col("latency_hours") > late_hours).alias("n_late"),
         )
     )
+
+
+def bar_versions(revisions: DataFrame) -> DataFrame:
+    """Every version of each delivered bar with the time it was current, ``valid_to`` NULL for the latest.
+
+    Usable deliveries of a symbol-day in order of arrival; of those that arrived at the
+    same moment the greatest ``revision_id`` counts.  One that repeats the bar before it
+    starts no version.  Neither exact repeats nor the order of the rows change the result.
+    """
+    key = ["symbol", "trade_date"]
+    fields = [*REVISION_FIELDS[:4], F.col("volume").try_cast("bigint").alias("volume")]
+    arrived = revisions.where(usable_revision()).select(*key, "ingested_at", F.struct("revision_id", *fields).alias("bar"))
+    arrived = arrived.groupBy(*key, "ingested_at").agg(F.max("bar").alias("bar"))
+    order = Window.partitionBy(*key).orderBy("ingested_at")
+    content = F.struct(*(F.col(f"bar.{name}") for name in REVISION_FIELDS))
+    changed = arrived.withColumn("content", content).withColumn("before", F.lag("content").over(order))
+    changed = changed.where(~F.col("content").eqNullSafe(F.col("before")))
+    return changed.select(
+        *key,
+        F.row_number().over(order).cast("bigint").alias("version"),
+        "content.*",
+        "bar.revision_id",
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(order).alias("valid_to"),
+    )
+
+
+def bars_as_of(versions: DataFrame, moment) -> DataFrame:
+    """The versions of :func:`bar_versions` that were current at ``moment``."""
+    return versions.where((F.col("valid_from") <= F.lit(moment)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))))

@@ -13,6 +13,7 @@ from tickframe import schemas
 from tickframe.functions import last_n, parse_iso_date
 from tickframe.operators import (
     attribution,
+    backtest,
     clean,
     distribution,
     events,
@@ -24,10 +25,12 @@ from tickframe.operators import (
     reports,
     revisions,
     risk,
+    summaries,
+    tail_risk,
 )
 from tickframe.plans import dashboard
 from tickframe.session import job_folder
-from tickframe.sources import sinks, tables
+from tickframe.sources import landing, sinks, tables
 
 
 # ---------------------------------------------------------------- building blocks
@@ -236,6 +239,62 @@ def industry_return_correlation_job(spark, root):
     return industry_return_correlation(load_clean(spark, root))
 
 
+def load_return_series(spark, root):
+    bars = load_clean(spark, root)
+    return tail_risk.return_series(bars, portfolio.daily_mean_return(bars))
+
+
+def tail_risk_report_job(spark, root):
+    """Value at risk and expected shortfall per symbol and for the portfolio."""
+    return tail_risk.tail_risk_report(load_return_series(spark, root))
+
+
+def var_backtest_job(spark, root):
+    """Per symbol, portfolio and year, exceptions from the 99% value at risk."""
+    return tail_risk.var_backtest(load_return_series(spark, root))
+
+
+def benchmark_comparison_job(spark, root):
+    """The portfolio's value next to that of the symbol with the longest history."""
+    return portfolio.benchmark_comparison(load_clean(spark, root))
+
+
+def sector_rotation_job(spark, root):
+    """Per month, each sector's summed return and its rank."""
+    return portfolio.sector_rotation(portfolio.sector_daily_performance(load_clean(spark, root)))
+
+
+def symbol_volume_profile_job(spark, root):
+    """Per symbol and weekday, mean and median volume."""
+    return distribution.symbol_volume_profile(load_clean(spark, root))
+
+
+def price_candles_job(spark, root):
+    """Weekly, monthly and yearly candles per symbol."""
+    return summaries.price_candles(load_clean(spark, root))
+
+
+def performance_summary_job(spark, root):
+    """Each symbol's return over the usual horizons, with its rank."""
+    return summaries.performance_summary(load_clean(spark, root))
+
+
+# ---------------------------------------------------------------- strategies
+
+
+def signal_strategy_backtest_job(spark, root):
+    """Growth of the moving-average and RSI signals as strategies, next to holding the stock."""
+    technical = indicators.technical_indicators(load_clean(spark, root), with_bar_index=True)
+    return backtest.signal_strategy_backtest(technical)
+
+
+def sharpe_rotation_backtest_job(spark, root):
+    """Monthly growth of a portfolio of the ten symbols with the best trailing Sharpe ratio."""
+    bars = load_clean(spark, root)
+    trailing = indicators.rolling_risk(bars, 252, with_bar_index=True)
+    return backtest.sharpe_rotation_backtest(trailing, history.monthly_symbol_returns(bars))
+
+
 # ---------------------------------------------------------------- events and reports
 
 
@@ -326,8 +385,20 @@ def stage_vendor_series_job(spark, root):
     return staged
 
 
+def stage_native_landing(spark, landing_path, root, out):
+    """Stage vendor files as delivered; files that lack a field are listed in ``rejected_files`` next to the raw bars."""
+    files = landing.read_native_files(spark, landing_path)
+    landing.rejected_files(files).write.mode("overwrite").parquet(f"{out}/rejected_files")
+    staged, _missing = write_staged(spark, landing.vendor_rows(files), root, out)
+    return staged
+
+
 def stage_and_write(spark, root, out):
-    vendor = tables.read_vendor_series(spark, root)
+    return write_staged(spark, tables.read_vendor_series(spark, root), root, out)
+
+
+def write_staged(spark, vendor, root, out):
+    """Store the requested symbols' vendor rows as raw bars, and the requested symbols without any; returns both."""
     universe = tables.read_symbol_universe(spark, root)
     meta = tables.read_company_metadata(spark, root)
     staged = ingest.stage_vendor_series(vendor, universe, meta)
@@ -420,6 +491,12 @@ def bar_corrections_job(spark, root):
     return revisions.bar_corrections(tables.read_bar_revisions(spark, root))
 
 
+def bar_version_history_job(spark, root):
+    """Every version of each delivered bar with its time of validity; stored by trade date, where only changes are written."""
+    versions = revisions.bar_versions(tables.read_bar_revisions(spark, root))
+    return sinks.update_partitions(versions, f"{job_folder(spark, 'bar_versions', root)}/bar_versions", "trade_date")
+
+
 def delivery_latency_job(spark, root):
     """Per trading day first-arrival latency of its bars."""
     return revisions.delivery_latency(tables.read_bar_revisions(spark, root))

@@ -232,8 +232,7 @@ versions AS (
 )
 SELECT "Symbol" AS symbol, d AS trade_date, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_versions,
        count(*) = 1 AS all_identical,
-       min(close) FILTER (WHERE NOT isnan(close)) AS min_close,
-       max(close) FILTER (WHERE NOT isnan(close)) AS max_close
+       min(close) AS min_close, max(close) AS max_close
 FROM versions GROUP BY "Symbol", d HAVING sum(copies) > 1
 """
 
@@ -751,6 +750,162 @@ UNION ALL SELECT 'daily_market_summary', (SELECT count(DISTINCT trade_date) FROM
 """
 
 # Queries whose result this SQL states exactly, by job name.
+_RETURN_SERIES_SQL = f"""clean AS ({CLEAN_BARS_SQL}),
+series AS (
+  SELECT 'symbol' AS scope, symbol, trade_date, daily_return AS ret FROM clean WHERE daily_return IS NOT NULL
+  UNION ALL
+  SELECT 'portfolio', NULL, trade_date, avg(daily_return) FROM clean GROUP BY trade_date HAVING count(daily_return) > 0
+)"""
+
+TAIL_RISK_REPORT_SQL = f"""
+WITH {_RETURN_SERIES_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY scope, symbol ORDER BY ret) AS place,
+         count(*) OVER (PARTITION BY scope, symbol) AS n
+  FROM series
+)
+SELECT scope, symbol, count(*) AS n_returns,
+       -max(ret) FILTER (WHERE place <= ceil(n / 20)) AS var_95, -max(ret) FILTER (WHERE place <= ceil(n / 100)) AS var_99,
+       -avg(ret) FILTER (WHERE place <= ceil(n / 20)) AS es_95, -avg(ret) FILTER (WHERE place <= ceil(n / 100)) AS es_99
+FROM ranked GROUP BY scope, symbol
+"""
+
+VAR_BACKTEST_SQL = f"""
+WITH {_RETURN_SERIES_SQL},
+daily AS (SELECT scope, symbol, trade_date, avg(ret) AS ret FROM series GROUP BY ALL),
+f AS (
+  SELECT *, list(ret) OVER (PARTITION BY scope, symbol ORDER BY trade_date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING) AS past
+  FROM daily
+),
+e AS (SELECT scope, symbol, CAST(year(trade_date) AS INTEGER) AS year, -ret + list_sort(past)[3] AS excess FROM f WHERE len(past) = 250)
+SELECT scope, symbol, year, count(*) AS n_forecasts, count(*) FILTER (WHERE excess > 1e-9) AS n_exceptions,
+       max(excess) FILTER (WHERE excess > 1e-9) AS worst_excess,
+       CASE WHEN n_exceptions <= 4 THEN 'Green' WHEN n_exceptions <= 9 THEN 'Yellow' ELSE 'Red' END AS zone
+FROM e GROUP BY scope, symbol, year
+"""
+
+SIGNAL_STRATEGY_BACKTEST_SQL = f"""
+WITH t AS ({TECHNICAL_WITH_BAR_INDEX_SQL}),
+moves AS (
+  SELECT symbol, bar_index, close_price, 'MA' AS strategy,
+         CASE ma_signal WHEN 'BUY' THEN 1 WHEN 'SELL' THEN 0 END AS move FROM t
+  UNION ALL
+  SELECT symbol, bar_index, close_price, 'RSI', CASE rsi_signal WHEN 'OVERSOLD' THEN 1 WHEN 'OVERBOUGHT' THEN 0 END FROM t
+),
+positions AS (
+  SELECT *, coalesce(last_value(move IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS inside,
+         coalesce(last_value(move IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS held,
+         close_price / lag(close_price) OVER w AS step
+  FROM moves WINDOW w AS (PARTITION BY symbol, strategy ORDER BY bar_index)
+)
+SELECT symbol, strategy, count(*) FILTER (WHERE inside = 1 AND held = 0) AS n_entries, count(*) FILTER (WHERE held = 1) AS bars_held,
+       coalesce(product(step) FILTER (WHERE held = 1), 1.0) AS strategy_growth,
+       arg_max(close_price, bar_index) / arg_min(close_price, bar_index) AS hold_growth
+FROM positions GROUP BY symbol, strategy
+"""
+
+SHARPE_ROTATION_BACKTEST_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}), monthly AS ({MONTHLY_SYMBOL_RETURNS_SQL}),
+last_year AS (
+  SELECT symbol, CAST(date_trunc('month', trade_date) AS DATE) AS chosen_in, row_number() OVER ({_W}) AS n,
+         avg(daily_return) OVER ({_W} ROWS BETWEEN 251 PRECEDING AND CURRENT ROW) * 252 AS ret,
+         stddev_samp(daily_return) OVER ({_W} ROWS BETWEEN 251 PRECEDING AND CURRENT ROW) * sqrt(252.0) AS vol
+  FROM clean
+),
+ends AS (SELECT * FROM last_year QUALIFY row_number() OVER (PARTITION BY symbol, chosen_in ORDER BY n DESC) = 1),
+chosen AS (
+  SELECT symbol, chosen_in FROM ends WHERE n >= 252
+  QUALIFY row_number() OVER (PARTITION BY chosen_in ORDER BY CASE WHEN vol > 0 THEN ret / vol ELSE 0.0 END DESC, symbol) <= 10
+),
+months AS (SELECT month AS chosen_in, lead(month) OVER (ORDER BY month) AS month FROM (SELECT DISTINCT month FROM monthly)),
+earned AS (
+  SELECT months.month, count(*) AS n_held, avg(coalesce(monthly_return, 0.0)) AS portfolio_return
+  FROM chosen JOIN months USING (chosen_in) LEFT JOIN monthly ON monthly.symbol = chosen.symbol AND monthly.month = months.month
+  WHERE months.month IS NOT NULL GROUP BY months.month
+)
+SELECT *, product(1 + portfolio_return) OVER (ORDER BY month) AS growth FROM earned
+"""
+
+BAR_VERSION_HISTORY_SQL = f"""
+WITH usable AS (
+  SELECT DISTINCT symbol, trade_date, open, high, low, close, CAST(trunc(volume) AS BIGINT) AS volume, revision_id, ingested_at
+  FROM bar_revisions WHERE {_usable("close")} AND {_usable("volume")}
+),
+arrived AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_date, ingested_at ORDER BY revision_id DESC) = 1
+),
+compared AS (
+  SELECT *, row_number() OVER w AS place, row(open, high, low, close, volume) IS DISTINCT FROM lag(row(open, high, low, close, volume)) OVER w AS changed
+  FROM arrived WINDOW w AS (PARTITION BY symbol, trade_date ORDER BY ingested_at)
+)
+SELECT symbol, trade_date, row_number() OVER w AS version, open, high, low, close, volume, revision_id,
+       ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM compared WHERE changed OR place = 1 WINDOW w AS (PARTITION BY symbol, trade_date ORDER BY ingested_at)
+"""
+
+BENCHMARK_COMPARISON_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+benchmark AS (SELECT symbol FROM clean GROUP BY symbol ORDER BY count(DISTINCT trade_date) DESC, symbol LIMIT 1),
+b AS (SELECT trade_date, avg(daily_return) AS benchmark_return FROM clean WHERE symbol IN (FROM benchmark) GROUP BY trade_date),
+p AS (SELECT trade_date, avg(daily_return) AS portfolio_return FROM clean GROUP BY trade_date)
+SELECT trade_date, portfolio_return, benchmark_return, 100 * (1 + sum(portfolio_return) OVER w) AS portfolio_index,
+       100 * (1 + sum(benchmark_return) OVER w) AS benchmark_index, portfolio_return - benchmark_return AS active_return,
+       stddev_samp(portfolio_return - benchmark_return) OVER (ORDER BY trade_date ROWS 251 PRECEDING) * sqrt(252) AS tracking_error
+FROM b JOIN p USING (trade_date) WHERE benchmark_return IS NOT NULL WINDOW w AS (ORDER BY trade_date)
+"""
+
+SECTOR_ROTATION_SQL = f"""
+WITH d AS ({SECTOR_DAILY_PERFORMANCE_SQL}),
+m AS (
+  SELECT CAST(date_trunc('month', trade_date) AS DATE) AS month, sector, count(*) AS n_days, sum(avg_daily_return) AS sector_return
+  FROM d GROUP BY month, sector
+)
+SELECT *, CASE WHEN sector_return IS NOT NULL THEN
+  CAST(1 + (SELECT count(*) FROM m AS o WHERE o.month = m.month AND o.sector_return > m.sector_return) AS INTEGER) END AS rank
+FROM m
+"""
+
+SYMBOL_VOLUME_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, CAST(isodow(trade_date) AS INTEGER) AS weekday, count(*) AS n_bars, avg(volume) AS mean_volume,
+       CAST(median(volume) AS DOUBLE) AS median_volume
+FROM clean GROUP BY symbol, weekday
+"""
+
+PRICE_CANDLES_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+rows AS (
+  SELECT symbol, period, CAST(date_trunc(period, trade_date) AS DATE) AS period_start, trade_date, volume, close_price AS c,
+         CASE WHEN {_usable("open_price")} THEN open_price END AS o, CASE WHEN {_usable("high_price")} THEN high_price END AS h,
+         CASE WHEN {_usable("low_price")} THEN low_price END AS l
+  FROM clean, (VALUES ('week'), ('month'), ('year')) AS p(period)
+)
+SELECT symbol, period, period_start, arg_min(o, (trade_date, -o)) FILTER (WHERE o IS NOT NULL) AS open_price,
+       max(greatest(o, h, l, c)) AS high_price, min(least(o, h, l, c)) AS low_price, arg_max(c, (trade_date, c)) AS close_price,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_bars
+FROM rows GROUP BY symbol, period, period_start
+"""
+
+PERFORMANCE_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}), closes AS (SELECT symbol, trade_date, max(close_price) AS close FROM clean GROUP BY ALL),
+report AS (SELECT max(trade_date) AS day FROM clean),
+horizons AS (
+  SELECT horizon, CAST(day - to_months(months) AS DATE) AS start, years
+  FROM report, (VALUES ('1M', 1, NULL), ('3M', 3, NULL), ('6M', 6, NULL), ('1Y', 12, 1), ('3Y', 36, 3), ('5Y', 60, 5), ('10Y', 120, 10))
+    AS h(horizon, months, years)
+  UNION ALL SELECT 'YTD', CAST(date_trunc('year', day) AS DATE) - 1, NULL FROM report
+),
+found AS (
+  SELECT symbol, horizon, years, max(trade_date) FILTER (WHERE trade_date <= start) AS start_date, max(trade_date) AS end_date,
+         arg_max(close, trade_date) / arg_max(close, trade_date) FILTER (WHERE trade_date <= start) - 1 AS total_return
+  FROM closes, horizons GROUP BY symbol, horizon, years, start HAVING start_date IS NOT NULL AND end_date > start
+)
+SELECT symbol, horizon, start_date, end_date, total_return, pow(1 + total_return, 1.0 / years) - 1 AS annualized_return,
+       rank() OVER (PARTITION BY horizon ORDER BY total_return DESC) AS rank
+FROM found
+"""
+
 REFERENCE_SQL = {
     "clean_bars": CLEAN_BARS_SQL,
     "technical_indicators": TECHNICAL_INDICATORS_SQL,
@@ -808,6 +963,16 @@ REFERENCE_SQL = {
     "compact_mode_indicators": COMPACT_MODE_INDICATORS_SQL,
     "incremental_indicator_refresh": INCREMENTAL_INDICATOR_REFRESH_SQL,
     "dashboard_export": DASHBOARD_EXPORT_SQL,
+    "tail_risk_report": TAIL_RISK_REPORT_SQL,
+    "var_backtest": VAR_BACKTEST_SQL,
+    "signal_strategy_backtest": SIGNAL_STRATEGY_BACKTEST_SQL,
+    "sharpe_rotation_backtest": SHARPE_ROTATION_BACKTEST_SQL,
+    "bar_version_history": BAR_VERSION_HISTORY_SQL,
+    "benchmark_comparison": BENCHMARK_COMPARISON_SQL,
+    "sector_rotation": SECTOR_ROTATION_SQL,
+    "symbol_volume_profile": SYMBOL_VOLUME_PROFILE_SQL,
+    "price_candles": PRICE_CANDLES_SQL,
+    "performance_summary": PERFORMANCE_SUMMARY_SQL,
 }
 
 

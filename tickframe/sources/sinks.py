@@ -133,6 +133,26 @@ def finish_replacement(spark: SparkSession, path: str, *keys: str) -> None:
     )
 
 
+def update_partitions(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Bring the table at ``path`` up to date with ``rows``; returns it as read back.
+
+    Only partitions whose rows differ are written.  The whole table is replaced if it
+    is new or holds a partition that ``rows`` has no rows for.  The values of ``key`` must be few.
+    """
+    spark = rows.sparkSession
+    finish_replacement(spark, path, key)
+    digest = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")))
+    fresh = {r[0]: r[1] for r in rows.groupBy(key).agg(digest).collect()}
+    stored = spark.read.schema(rows.schema).parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else None
+    before = {r[0]: r[1] for r in stored.select(*rows.columns).groupBy(key).agg(digest).collect()} if stored else {}
+    changed = [value for value, content in fresh.items() if before.get(value) != content]
+    if stored is None or before.keys() - fresh.keys():
+        rows.hint("rebalance", F.col(key)).write.mode("overwrite").partitionBy(key).parquet(path)
+    elif changed:
+        replace_partitions(rows.where(F.col(key).isin(changed)), path, key)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def read_csv_by_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """:func:`read_csv_table` for names that differ only in case: columns are taken in the order of ``schema``."""
     places = T.StructType([T.StructField(f"column_{i}", field.dataType) for i, field in enumerate(schema)])
