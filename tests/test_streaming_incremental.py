@@ -25,7 +25,7 @@ from tickframe.plans.incremental import (
 )
 from tickframe.sources import tables
 from tickframe.sources.sinks import finish_replacement, replace_partitions
-from tickframe.streaming.bar_ingest import current_bars, current_daily_totals, start_bar_ingest
+from tickframe.streaming.bar_ingest import current_bars, current_daily_totals, run_bar_ingest, run_daily_totals, start_bar_ingest
 
 T0 = dt.datetime(2026, 3, 2, 21, 5)
 
@@ -109,7 +109,7 @@ def test_incremental_refresh_equals_full_recompute(spark, scratch):
     revisions = tables.read_bar_revisions(spark, root)
     store = os.path.join(scratch, "technical")
     write_technical_store(technical_indicators(clean), store)
-    apply_revisions(spark, store, revisions)
+    apply_revisions(spark, store, revisions, symbol_metadata(clean))
     got = read_technical_store(spark, store)
     full = technical_indicators(merged_clean_bars(clean, revisions, symbol_metadata(clean)))
     assert_same_rows(spark_rows(got), spark_rows(full))
@@ -147,3 +147,52 @@ def test_interrupted_replacement_is_finished(spark, scratch):
     spark.createDataFrame([(2, "c")], "day int, value string").write.mode("overwrite").parquet(f"{path}-pending")
     finish_replacement(spark, path, "day")
     assert sorted((r.day, r.value) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "c")]
+
+
+def _write_deliveries(spark, folder, rows):
+    """The delivery table as one file, replaced as a whole."""
+    spark.createDataFrame(rows, schemas.BAR_REVISIONS).coalesce(1).write.mode("overwrite").parquet(f"{folder}/new")
+    (part,) = glob.glob(f"{folder}/new/*.parquet")
+    os.replace(part, f"{folder}/bar_revisions.parquet")
+
+
+def test_streams_follow_a_delivery_file_that_is_rewritten(spark, scratch):
+    source = f"{scratch}/bar_revisions.parquet"
+    everything = [row for batch in DELIVERIES for row in batch]
+    os.makedirs(f"{scratch}/backup")
+    for rows in (everything[:3], everything, everything[4:]):
+        _write_deliveries(spark, scratch, rows)
+        # A file of the same name in a sub-folder is no part of the table.
+        _write_deliveries(spark, f"{scratch}/backup", [_rev(99, 9, "OLD", 2, 1.0, 1.0, 0)])
+        want = latest_usable_revisions(spark.createDataFrame(rows, schemas.BAR_REVISIONS))
+        for _ in range(2):
+            assert_same_rows(spark_rows(run_bar_ingest(spark, source, f"{scratch}/state")), spark_rows(want))
+        totals = {r.trade_date: r.total_volume for r in run_daily_totals(spark, source, f"{scratch}/totals").collect()}
+        assert totals == {r.trade_date: r.v for r in want.groupBy("trade_date").agg(F.sum("volume").alias("v")).collect()}
+
+
+def test_refresh_follows_added_replaced_and_withdrawn_deliveries(spark, scratch):
+    days = trading_days(dt.date(2023, 9, 1), 420)
+    bars = [
+        (d.isoformat(), 10.0, 11.0, 9.0, 10.0 + (i * 7 + k) % 5, 100.0 + i, s, f"{s} Corp", "Technology", None if i % 3 else f"I{i % 2}")
+        for k, s in enumerate(("AAA", "BBB", "CCC"))
+        for i, d in enumerate(days)
+    ]
+    raw = spark.createDataFrame(bars, schemas.RAW_BARS)
+    raw.write.parquet(f"{scratch}/raw_bars.parquet")
+    clean = clean_bars(raw)
+
+    def change(revision, symbol, day, close, minutes=0):
+        return (revision, 1, symbol, day, 10.0, 12.0, 9.0, close, 70.0, T0 + dt.timedelta(minutes=minutes))
+
+    first = [change(1, "AAA", days[100], 20.0), change(2, "BBB", days[-2], 30.0)]
+    added = [*first, change(3, "AAA", days[100], 21.0, 5), change(4, "CCC", dt.date(2024, 9, 7), 40.0), change(5, "BBB", days[-2], None, 9)]
+    for rows in (first, added, added, added[1:], first[1:] + [change(1, "AAA", days[100], 22.0)], []):
+        _write_deliveries(spark, scratch, rows)
+        before = set(glob.glob(f"{scratch}/out/stock_technical_data-*/year=2023/*.parquet"))
+        got = spark_rows(incremental_indicator_refresh(spark, scratch, f"{scratch}/out"))
+        revisions = spark.createDataFrame(rows, schemas.BAR_REVISIONS)
+        assert_same_rows(got, spark_rows(technical_indicators(merged_clean_bars(clean, revisions, symbol_metadata(clean)))))
+        if rows is added:
+            # No change reaches the first year, so its files stay.
+            assert before == set(glob.glob(f"{scratch}/out/stock_technical_data-*/year=2023/*.parquet"))

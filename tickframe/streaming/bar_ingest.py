@@ -11,6 +11,9 @@ The table is the only state: nothing is kept in memory, no log grows, and no
 delivery is too late.  Merging takes a maximum and a union of sets, so a batch that
 is replayed after a failure changes nothing, and the result does not depend on
 batch boundaries.
+
+Spark's file source reads a path once.  If a file that was read has since been replaced or
+removed, the stream therefore starts afresh in a new folder, over the files as they are now.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,7 @@ from tickframe.sources.sinks import finish_replacement, path_exists, replace_par
 
 # Layout version of the stream's state and tables; a new layout starts a new folder
 # instead of resuming a checkpoint written by an incompatible one.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 BAR_STATE = """symbol STRING, trade_date DATE, revision_ids ARRAY<BIGINT>,
     best STRUCT<ingested_at: TIMESTAMP, revision_id: BIGINT, open: DOUBLE, high: DOUBLE, low: DOUBLE, close: DOUBLE, volume: DOUBLE>"""
@@ -134,26 +137,50 @@ def current_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, f"{folder}/totals", DAILY_TOTALS)
 
 
-def _split(spark: SparkSession, source: str):
-    """The folder to watch and the file names to take: a table is one file or a folder of part files."""
-    source = source.rstrip("/")
+def _stream_path(spark: SparkSession, source: str) -> str:
+    """The path that the stream watches for a table that is one file or a folder of part files.
+
+    A stream reads folders or patterns, so a single file is named by a pattern that only it matches.
+    """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.getFileStatus(path).isDirectory():
-        return source, "*.parquet"
+        return source
     head, _, name = source.rpartition("/")
-    return head, name
+    return f"{head}/[{name[0]}]{name[1:]}"
+
+
+FILES = "file_path STRING, file_size BIGINT, file_modification_time TIMESTAMP, attempt INT"
+
+
+def _state_folder(spark: SparkSession, source: str, folder: str) -> str:
+    """The stream's folder for the files at ``source``: the last one, unless a file that it may have read has changed.
+
+    The files are noted before the stream reads them, so a change is noticed even if the run stops in between.
+    """
+    table = spark.read.schema(schemas.BAR_REVISIONS).option("recursiveFileLookup", True).parquet(source)
+    now = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    noted = _stored(spark, f"{folder}/files", FILES)
+    last = noted.agg(F.max("attempt")).first()[0] or 0
+    known = noted.where(F.col("attempt") == last).drop("attempt")
+    attempt = last if known.subtract(now).isEmpty() else last + 1
+    seen = known.schema.names
+    fresh = now if attempt > last else now.subtract(known)
+    fresh.select(*seen, F.lit(attempt).alias("attempt")).coalesce(1).write.mode("append").parquet(f"{folder}/files")
+    return f"{folder}/{attempt}"
+
+
+def _run(spark: SparkSession, source: str, folder: str, with_totals: bool) -> str:
+    state = _state_folder(spark, source, folder)
+    start_bar_ingest(spark, _stream_path(spark, source), folder=state, with_totals=with_totals).awaitTermination()
+    return state
 
 
 def run_bar_ingest(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Process every delivery that has landed at ``source`` and return the current bars."""
-    source_dir, pattern = _split(spark, source)
-    start_bar_ingest(spark, source_dir, pattern, folder, with_totals=False).awaitTermination()
-    return current_bars(spark, folder)
+    return current_bars(spark, _run(spark, source, folder, with_totals=False))
 
 
 def run_daily_totals(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Process every delivery that has landed at ``source`` and return the current daily totals."""
-    source_dir, pattern = _split(spark, source)
-    start_bar_ingest(spark, source_dir, pattern, folder, with_totals=True).awaitTermination()
-    return current_daily_totals(spark, folder)
+    return current_daily_totals(spark, _run(spark, source, folder, with_totals=True))
