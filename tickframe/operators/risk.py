@@ -82,11 +82,6 @@ def risk_performance_matrix(risk: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_symbols") / total)
 
 
-def symbol_industry(clean: DataFrame) -> DataFrame:
-    """One industry per symbol, as its clean bars carry it."""
-    return clean.groupBy("symbol").agg(F.min("industry").alias("industry"))
-
-
 def industry_risk_summary(risk: DataFrame, industries: DataFrame | None = None) -> DataFrame:
     """Per sector, industry and risk category: symbols, mean annualised figures and high performers.
 

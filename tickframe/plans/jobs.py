@@ -394,7 +394,7 @@ def stage_native_landing(spark, landing_path, root, out):
 
 
 def stage_and_write(spark, root, out):
-    return write_staged(spark, tables.read_vendor_series(spark, root), root, out)
+    return write_staged(spark, tables.read_complete_vendor_series(spark, root), root, out)
 
 
 def write_staged(spark, vendor, root, out):

@@ -31,7 +31,7 @@ def normalize_columns_job(spark, root):
 def require_columns_job(spark, root):
     """Vendor rows checked for the required fields and projected to them plus Symbol."""
     return ingest.require_columns(
-        ingest.normalize_vendor_columns(tables.read_vendor_series(spark, root)), keep_extra=("Symbol",)
+        ingest.normalize_vendor_columns(tables.read_complete_vendor_series(spark, root)), keep_extra=("Symbol",)
     )
 
 

@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 
 from tickframe import schemas
 
-# Field names every raw-bar source must provide.
-REQUIRED_RAW_FIELDS = ["Date", "Open", "High", "Low", "Close", "Volume"]
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -35,24 +32,48 @@ def read_raw_bars(
     return spark.read.schema(schemas.RAW_BARS).parquet(path or table_path(root, "raw_bars"))
 
 
-def vendor_fields(landed: DataFrame) -> DataFrame:
-    """The vendor series columns by name, whatever their order and with the vendor's own field names or plain ones.
+def vendor_columns(names: list[str]) -> dict[str, list[str]]:
+    """For each vendor series field, the columns among ``names`` that hold it, by the vendor's own name or the plain one.
 
-    Fails with the names of required fields that the files lack.
+    Fails with the names of required fields that have none.
     """
     from tickframe.operators.ingest import VENDOR_FIELD_NAMES, MissingColumnsError
 
-    found = {VENDOR_FIELD_NAMES.get(name, name).lower(): name for name in landed.columns}
-    missing = [field.name.capitalize() for field in schemas.VENDOR_SERIES if field.name not in found]
+    found = {field.name: [name for name in names if VENDOR_FIELD_NAMES.get(name, name).lower() == field.name] for field in schemas.VENDOR_SERIES}
+    missing = [field.capitalize() for field, columns in found.items() if not columns]
     if missing:
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
+    return found
+
+
+def vendor_fields(landed: DataFrame) -> DataFrame:
+    """The vendor series columns by name, whatever their order; files of one table may name a field differently."""
+    found = vendor_columns(landed.columns)
     return landed.select(
-        *(F.col(f"`{found[field.name]}`").cast(field.dataType).alias(field.name) for field in schemas.VENDOR_SERIES)
+        *(
+            F.coalesce(*(F.col(f"`{name}`").cast(field.dataType) for name in found[field.name])).alias(field.name)
+            for field in schemas.VENDOR_SERIES
+        )
     )
 
 
 def read_vendor_series(spark: SparkSession, root: str) -> DataFrame:
-    return vendor_fields(spark.read.parquet(table_path(root, "vendor_series")))
+    return vendor_fields(spark.read.option("mergeSchema", True).parquet(table_path(root, "vendor_series")))
+
+
+def read_complete_vendor_series(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_vendor_series`, failing with the names of required fields that any part file lacks.
+
+    Spark reads a column that a part file lacks as NULL.  So the files in which a field is NULL
+    throughout are found in one pass, and only these few are looked at one by one.
+    """
+    landed = spark.read.option("mergeSchema", True).parquet(table_path(root, "vendor_series"))
+    found = vendor_columns(landed.columns)
+    filled = [F.count(F.coalesce(*(F.col(f"`{name}`").cast("string") for name in names))) for names in found.values()]
+    files = landed.groupBy("_metadata.file_path").agg(F.least(*filled).alias("filled")).where("filled = 0")
+    for row in files.select("file_path").toLocalIterator():
+        vendor_columns(spark.read.parquet(row.file_path).columns)
+    return vendor_fields(landed)
 
 
 def read_vendor_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
