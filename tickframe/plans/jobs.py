@@ -295,6 +295,30 @@ def sharpe_rotation_backtest_job(spark, root):
     return backtest.sharpe_rotation_backtest(trailing, history.monthly_symbol_returns(bars))
 
 
+def min_variance_weights_job(spark, root):
+    """Weights over symbols with the least variance of the portfolio's daily return."""
+    from tickframe.operators.allocation import min_variance_weights
+
+    folder = job_folder(spark, "min_variance", root)
+    return min_variance_weights(load_clean(spark, root), lambda table, name: sinks.store_table(table, f"{folder}/{name}"))
+
+
+def return_forecast_job(spark, root):
+    """Each symbol's expected return on the next five days, with the error of earlier forecasts."""
+    from tickframe.operators.forecast import return_forecast
+
+    return return_forecast(load_clean(spark, root))
+
+
+def next_day_direction_model_job(spark, root):
+    """The chance that each symbol's next close is higher, with the accuracy on days the model did not learn from."""
+    from tickframe.operators.forecast import direction_rows, next_day_direction
+
+    technical = indicators.technical_indicators(load_clean(spark, root), with_bar_index=True)
+    rows = sinks.store_table(direction_rows(technical), f"{job_folder(spark, 'direction', root)}/rows")
+    return next_day_direction(rows)
+
+
 # ---------------------------------------------------------------- events and reports
 
 
