@@ -287,3 +287,17 @@ def test_small_sources_meet_their_targets_too(spark):
     assert targets == pytest.approx(expected)
     assert targets["tiny"] == 21 and taken["tiny"] == 21 and taken["empty"] == 0
     assert all(abs(taken[name] - targets[name]) <= 0.03 * targets[name] for name in names)
+
+
+def test_toxicity_is_calibrated_on_unseen_texts():
+    labels = np.array([1] * 60 + [0] * 600)
+    # Toxic texts score from 0.2 up, clean ones below, but for one.
+    scores = np.concatenate([np.linspace(0.2, 0.9, 60), np.linspace(0.0, 0.15, 599), [0.95]])
+    assert toxicity.dividing_score(scores, labels) == pytest.approx(0.2)
+    assert toxicity.dividing_score(np.array([0.1, 0.9]), np.array([0, 1])) == 0.5
+    model = toxicity.ToxicityModel(np.zeros((1, 1)), [], np.zeros(0), 0.0)
+    toxicity.calibrate(model, scores, labels, ["de"] * 660)
+    assert model.bias == pytest.approx(np.log(0.8 / 0.2)) and model.thresholds["de"] == pytest.approx(0.5)
+    few = toxicity.ToxicityModel(np.zeros((1, 1)), [], np.zeros(0), 0.0)
+    toxicity.calibrate(few, scores[40:], labels[40:], [None] * 620)
+    assert few.thresholds == {}

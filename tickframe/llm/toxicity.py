@@ -8,7 +8,10 @@ Filters one, two and three words wide run over the whole text, the largest
 response of each filter is kept, and a logistic layer joins them.  Training is
 plain gradient descent.  The first embedding dimension starts at how much more
 often a word occurs in toxic training texts, so the filters find the telling
-words early.  A threshold per language is then set on the training texts.
+words early.
+
+Where to divide toxic from clean texts is settled on texts that the model did not learn
+from: a trial model learns from four fifths of the sample and scores the rest.
 """
 
 from dataclasses import dataclass, field
@@ -30,6 +33,12 @@ EPOCHS = 4
 LEARNING_RATE = 0.01
 SETTLED = 0.01
 TOXIC_FROM = 0.5
+# One in so many texts of the sample is kept from the trial model.
+UNSEEN = 5
+# A share of clean texts called toxic counts as much as twice that share of toxic texts missed.
+FALSE_ALARM_COST = 2
+# A language gets a threshold of its own from so many unseen toxic texts on.
+LANGUAGE_TEXTS = 50
 SLICE_BYTES = 4 << 20
 BLOCK_WORDS = 1 << 17
 PAD = max(WIDTHS) - 1
@@ -138,20 +147,27 @@ def train(texts: pa.ChunkedArray, labels: np.ndarray, seed: int = 0) -> Toxicity
     return ToxicityModel(table, filters, output, float(bias))
 
 
-def language_thresholds(scores: np.ndarray, labels: np.ndarray, languages: list) -> dict:
-    """For each language, the score that divides its labelled texts with the fewest errors.
+def dividing_score(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The score from which on texts count as toxic with the least cost; of equally good ones that nearest to ``TOXIC_FROM``."""
+    marks = np.append(np.unique(scores), TOXIC_FROM)
+    missed = np.searchsorted(np.sort(scores[labels == 1]), marks) / max((labels == 1).sum(), 1)
+    alarms = 1 - np.searchsorted(np.sort(scores[labels == 0]), marks) / max((labels == 0).sum(), 1)
+    return float(marks[np.lexsort((np.abs(marks - TOXIC_FROM), np.round(missed + FALSE_ALARM_COST * alarms, 12)))[0]])
 
-    Of equally good scores the one nearest to ``TOXIC_FROM`` is taken, so a
-    language without errors there keeps it.
-    """
-    found = {}
+
+def odds(score: np.ndarray | float) -> np.ndarray | float:
+    return np.log(np.clip(score, 1e-12, 1 - 1e-12) / np.clip(1 - score, 1e-12, 1))
+
+
+def calibrate(model: ToxicityModel, scores: np.ndarray, labels: np.ndarray, languages: list) -> None:
+    """Shift the model so that ``TOXIC_FROM`` divides unseen texts best, and set thresholds for languages with enough of them."""
+    shift = odds(dividing_score(scores, labels)) - odds(TOXIC_FROM)
+    model.bias -= float(shift)
+    shifted = 1 / (1 + np.exp(shift - odds(scores)))
     for language in set(languages):
         own = np.array([x == language for x in languages])
-        marks = np.append(np.unique(scores[own]), TOXIC_FROM)
-        errors = [int(((scores[own] >= mark) != labels[own]).sum()) for mark in marks]
-        best = min(zip(errors, np.abs(marks - TOXIC_FROM), marks, strict=True))
-        found[language] = float(best[2])
-    return found
+        if labels[own].sum() >= LANGUAGE_TEXTS:
+            model.thresholds[language] = dividing_score(shifted[own], labels[own])
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -159,9 +175,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = training_sample(docs, labels, "toxic")
     marks = sample["label"].to_numpy()
     model = train(sample["text"], marks)
-    if len(marks):
-        scores = np.concatenate([model.score(b["text"]) for b in text_slices(sample.to_batches(), size=SLICE_BYTES)])
-        model.thresholds = language_thresholds(scores, marks, sample["lang"].to_pylist())
+    unseen = np.arange(len(marks)) % UNSEEN == 0
+    if marks[unseen].any() and not marks[unseen].all():
+        trial = train(sample.filter(pa.array(~unseen))["text"], marks[~unseen])
+        rest = sample.filter(pa.array(unseen))
+        scores = np.concatenate([trial.score(b["text"]) for b in text_slices(rest.to_batches(), size=SLICE_BYTES)])
+        calibrate(model, scores, marks[unseen], rest["lang"].to_pylist())
     return model
 
 
