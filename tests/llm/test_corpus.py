@@ -301,3 +301,16 @@ def test_toxicity_is_calibrated_on_unseen_texts():
     few = toxicity.ToxicityModel(np.zeros((1, 1)), [], np.zeros(0), 0.0)
     toxicity.calibrate(few, scores[40:], labels[40:], [None] * 620)
     assert few.thresholds == {}
+
+
+def test_own_columns_named_like_inner_ones_come_back_unchanged(spark):
+    names = ["row_key", "own", "copies", "place", "removed_places", "set_key", "step", "name", "change"]
+    rows = [(i, f"w{i} " * 60 + "\nthe same line everywhere", f"s{i}", *(f"{name}{i}" for name in names)) for i in range(12)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(f'{name} string' for name in names)}")
+    for change in (line_dedup.drop_shared_lines, near_duplicates.drop_near_duplicates, mixing.mix_documents):
+        found = change(docs)
+        assert found.columns[: len(docs.columns)] == docs.columns
+        kept = {tuple(r)[3:12] for r in found.collect()}
+        assert kept and kept <= {row[3:] for row in rows}
+    texts = corpus_pipeline.remove_shared_lines(spark, docs.withColumn("n_chars", F.lit(1)), "").collect()
+    assert sum("the same line" in r.text for r in texts) == 1 and all(r.n_chars == len(r.text) for r in texts)

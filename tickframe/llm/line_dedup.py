@@ -45,9 +45,9 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 
 def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """The documents without their shared lines, with ``n_lines`` and ``n_removed`` added.
+    """The documents without their shared lines, with ``n_lines`` and ``n_removed`` added or replaced.
 
-    A null text stays null.  Lines are compared without the spaces around them;
+    Other columns stay as they are, and repeated rows stay repeated.  A null text stays null.  Lines are compared without the spaces around them;
     blank lines stay.  Documents without an id keep no first copy of a line that
     also stands in a document with one.
     """
@@ -55,20 +55,21 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
     shared = shared_lines(lines, min_sites)
     later = ~F.col("doc_id").eqNullSafe(F.col("first_doc"))
     removed = lines.join(shared, "line_hash").where(later).groupBy("row_key").agg(F.collect_set("place").alias("removed_places"))
-    size = F.size(F.split("text", "\n"))
+    text = F.col("own.text")
     kept = let(
-        F.split("text", "\n"),
+        F.split(text, "\n"),
         lambda parts: F.array_join(
             F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed_places")), lambda i: parts[i]), "\n"
         ),
     )
-    columns = {
-        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(size).cast("long"),
+    own = {name: F.col(f"own.`{name}`") for name in docs.columns}
+    columns = own | {
+        "text": F.when(F.col("removed_places").isNull(), text).otherwise(kept),
+        "n_lines": F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))).cast("long"),
         "n_removed": F.coalesce(F.size("removed_places"), F.lit(0)).cast("long"),
-        "text": F.when(F.col("removed_places").isNull(), F.col("text")).otherwise(kept),
     }
-    joined = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(removed, "row_key", "left")
-    return joined.withColumns(columns).select(*docs.columns, "n_lines", "n_removed")
+    joined = docs.select(F.struct("*").alias("own"), F.xxhash64("doc_id", "text").alias("row_key")).join(removed, "row_key", "left")
+    return joined.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def shared_line_removal_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,13 +126,13 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     hash of its text stands in for a missing id.
     """
     rows = with_row_keys(docs)
-    text_key = F.xxhash64("text")
+    text_key = F.xxhash64("own.text")
     sized = rows.select(
-        F.coalesce("doc_id", text_key).alias("doc_id"), "source", word_count(F.col("text")).alias("size"), text_key.alias("text_key"), "row_key"
+        F.coalesce("own.doc_id", text_key).alias("doc_id"), "own.source", word_count(F.col("own.text")).alias("size"), text_key.alias("text_key"), "row_key"
     )
     copies = taken_copies(materialize(sized, "sizes"), seed).where("copies > 0").select("row_key", "copies")
     repeated = rows.join(copies, "row_key").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    return repeated.select("own.*")
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -287,10 +287,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     words is like no other and stays.
     """
     docs_by_row = with_row_keys(docs)
-    rows, sets = classified_sets(docs_by_row)
+    rows, sets = classified_sets(docs_by_row.select("own.doc_id", "own.text", "row_key"))
     kept = sets.groupBy("class_key").agg(F.min("first").alias("first")).select("first.row_key")
     kept = kept.union(rows.where("set_key IS NULL").select("row_key"))
-    return docs_by_row.join(kept, "row_key", "left_semi").select(*docs.columns)
+    return docs_by_row.join(kept, "row_key", "left_semi").select("own.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,5 +21,9 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_keys(frame: DataFrame) -> DataFrame:
-    """``frame`` with a ``row_key`` that no two rows share.  It is stored, so every later read finds the same keys."""
-    return materialize(frame.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    """The rows as ``own``, next to a ``row_key`` that no two rows share.
+
+    A column of the same name in ``frame`` stays untouched inside ``own``.  The rows are
+    stored, so every later read finds the same keys.
+    """
+    return materialize(frame.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("row_key")), "rows")
