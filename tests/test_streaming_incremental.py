@@ -196,3 +196,15 @@ def test_refresh_follows_added_replaced_and_withdrawn_deliveries(spark, scratch)
         if rows is added:
             # No change reaches the first year, so its files stay.
             assert before == set(glob.glob(f"{scratch}/out/stock_technical_data-*/year=2023/*.parquet"))
+
+
+def test_macd_carries_its_averages_between_batches(spark):
+    from tests.builders import closes_frame
+
+    bars = closes_frame(spark, "A", [10.0 + (i * 7) % 11 for i in range(300)]).unionByName(closes_frame(spark, "B", [5.0, 6.0]))
+    whole = spark_rows(macd(bars))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        assert_same_rows(spark_rows(macd(bars)), whole)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -38,9 +38,7 @@ def last_n(n: int, key="symbol", order=BAR_ORDER, tie_break=TIE_BREAK) -> Window
 class BarWindow:
     """Where and in which order per-symbol frames are evaluated.
 
-    The default partitions by symbol in bar order.  A split evaluation of a
-    very large symbol partitions by (symbol, chunk) and orders by a
-    precomputed bar position instead.
+    The default partitions by symbol in bar order; ``order`` names columns to sort by instead.
     """
 
     keys: tuple = ("symbol",)

@@ -1,24 +1,19 @@
 """Exponential moving averages and MACD.
 
 An EMA is a sequential recurrence (``ema = a*x + (1-a)*previous``), which no
-built-in window aggregate expresses exactly.  Each symbol's bars are therefore
-handed to ``applyInPandas``: Spark shuffles on ``symbol`` and hands every
-symbol's rows (bounded by the trading calendar, about 252 a year) to one
-Python call as an Arrow batch.  Only the columns the recurrence needs cross
-into Python.  For a symbol too large for one task, :func:`macd_split` runs
-the recurrence chunk by chunk in parallel and stitches the chunks together
-with a scan over their end states (the recurrence is linear).
+built-in window aggregate expresses exactly.  Spark deals the bars by symbol and sorts
+each partition.  Python then goes through it batch by batch and carries only the last
+averages of the current symbol from one batch to the next, so a history of any length
+takes no more memory than a short one.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tickframe.functions import BAR_ORDER, PRICE_TIE_BREAK
 
 # Ship this module's functions to Python workers by value, so workers need
 # only numpy and pandas, not this package on their path.
@@ -28,70 +23,55 @@ MACD_SCHEMA = (
     "symbol string, trade_date date, close_price double, ema_12 double, ema_26 double, "
     "macd double, macd_signal double, macd_histogram double"
 )
+# Values that one matrix product takes a step over.
+STRIDE = 64
 
 
-def ema(values: np.ndarray, period: int) -> np.ndarray:
-    """EMA with ``a = 2 / (period + 1)``, seeded with the first value."""
-    a = 2.0 / (period + 1.0)
-    b = 1.0 - a
-    out = np.empty(len(values), dtype="float64")
-    prev = 0.0
-    for i, x in enumerate(values.tolist()):
-        prev = x if i == 0 else a * x + b * prev
-        out[i] = prev
-    return out
-
+def ema(values: np.ndarray, period: int, before: float | None = None) -> np.ndarray:
+    """EMA with ``a = 2 / (period + 1)``, going on from the average ``before`` or seeded with the first value.
 
-def _tie_break_columns():
-    """Per tie-break price: a class (NULL 0, number 1, NaN 2) and a NaN-free value.
-
-    pandas cannot tell NULL from NaN once both are NaN, so the ordering
-    classes are computed in Spark and sorted on in Python.  Bars that still
-    tie share date, close and volume, so their order cannot change an EMA of
-    close; the text tie-break columns are not needed here.
+    Inside a stride every average is a fixed weighting of the values so far and of the
+    average before the stride.
     """
-    cols = []
-    for c in PRICE_TIE_BREAK:
-        v = F.col(c)
-        cols.append(F.when(v.isNull(), 0).when(F.isnan(v), 2).otherwise(1).alias(f"_{c}_cls"))
-        cols.append(F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0)).alias(f"_{c}_val"))
-    return cols
-
-
-def bar_sort(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows in bar order: date, close, volume, then the tie-break classes and values."""
-    names = list(BAR_ORDER) + [f"_{c}_{part}" for c in PRICE_TIE_BREAK for part in ("cls", "val")]
-    keys = [pdf[n].to_numpy() for n in reversed(names)]
-    return pdf.iloc[np.lexsort(keys)]
-
-
-def _macd_group(pdf: pd.DataFrame, fast: int, slow: int, signal: int) -> pd.DataFrame:
-    pdf = bar_sort(pdf)
-    close = pdf["close_price"].to_numpy(dtype="float64")
-    e_fast = ema(close, fast)
-    e_slow = ema(close, slow)
-    line = e_fast - e_slow
-    sig = ema(line, signal)
-    return pd.DataFrame(
-        {
-            "symbol": pdf["symbol"].to_numpy(),
-            "trade_date": pdf["trade_date"].to_numpy(),
-            "close_price": close,
-            "ema_12": e_fast,
-            "ema_26": e_slow,
-            "macd": line,
-            "macd_signal": sig,
-            "macd_histogram": line - sig,
-        }
-    )
+    if before is None:
+        return np.concatenate([values[:1], ema(values[1:], period, float(values[0]))]) if len(values) else values
+    a = 2.0 / (period + 1.0)
+    fading = (1.0 - a) ** np.arange(STRIDE + 1)
+    apart = np.arange(STRIDE)[:, None] - np.arange(STRIDE)
+    weights = np.where(apart >= 0, a * fading[np.maximum(apart, 0)], 0.0)
+    strides = np.append(values, np.zeros(-len(values) % STRIDE)).reshape(-1, STRIDE) @ weights.T
+    for stride in strides:
+        stride += fading[1:] * before
+        before = stride[-1]
+    return strides.ravel()[: len(values)]
+
+
+def _macd_batches(batches: Iterator[pd.DataFrame], fast: int, slow: int, signal: int) -> Iterator[pd.DataFrame]:
+    """MACD columns for batches sorted by symbol and bar."""
+    current, last = None, (None, None, None)
+    for bars in batches:
+        symbols, closes = bars["symbol"].to_numpy(), bars["close_price"].to_numpy()
+        columns = np.empty((3, len(bars)))
+        cuts = np.flatnonzero(symbols[1:] != symbols[:-1]) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(bars)], strict=True):
+            if start == stop:
+                continue
+            if symbols[start] != current:
+                current, last = symbols[start], (None, None, None)
+            own = columns[:, start:stop]
+            own[0], own[1] = ema(closes[start:stop], fast, last[0]), ema(closes[start:stop], slow, last[1])
+            own[2] = ema(own[0] - own[1], signal, last[2])
+            last = tuple(own[:, -1])
+        line = columns[0] - columns[1]
+        yield bars.assign(ema_12=columns[0], ema_26=columns[1], macd=line, macd_signal=columns[2], macd_histogram=line - columns[2])
 
 
 def macd(clean: DataFrame, fast=12, slow=26, signal=9) -> DataFrame:
     """Per symbol and bar: fast and slow EMAs of close, MACD, its signal line and histogram.
 
-    Output columns keep the names ``ema_12``/``ema_26`` whatever the periods.
+    Output columns keep the names ``ema_12``/``ema_26`` whatever the periods.  Bars of a
+    symbol-day go by close; equal ones cannot change the result.
     """
-    rows = clean.select("symbol", *BAR_ORDER, *_tie_break_columns())
-    return rows.groupBy("symbol").applyInPandas(
-        lambda pdf: _macd_group(pdf, fast, slow, signal), schema=MACD_SCHEMA
-    )
+    order = ["symbol", "trade_date", "close_price"]
+    bars = clean.select(*order).repartition("symbol").sortWithinPartitions(*order)
+    return bars.mapInPandas(lambda batches: _macd_batches(batches, fast, slow, signal), schema=MACD_SCHEMA)

@@ -91,8 +91,7 @@ def technical_indicators(
     1-based position in its symbol's bar order, computed in the same window
     pass, so rows that repeat a symbol-day can still be told apart by the
     position their indicators were computed at.  ``win`` says where frames
-    are evaluated (see :func:`technical_indicators_split`); ``keep`` names
-    extra input columns to carry through.
+    are evaluated; ``keep`` names extra input columns to carry through.
     """
     out = clean
     if with_bar_index:

@@ -6,9 +6,8 @@ keeps the requested symbols, parses dates strictly, attaches company metadata
 industry) and lays the rows out in the ten-column raw-bar order.  Symbols are
 matched as exact text: no trimming, no case folding.
 
-Dimension tables (universe, metadata) are joined with a broadcast hint only
-after their size has been checked against a bound; above it the join falls
-back to a shuffle join.
+Dimension tables (universe, metadata) carry no broadcast hint: Spark picks the join
+by their size.
 """
 
 from pyspark.sql import DataFrame
