@@ -25,6 +25,7 @@ from tickframe.llm import (
     toxicity,
     vector_search,
 )
+from tickframe.llm.blocks import with_blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, line_hash string, size string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,15 +70,43 @@ def kept_items(doc_id, items, first, length):
     return [item for item, out in zip(items, gone, strict=True) if not out]
 
 
-def test_repeated_passages(spark, docs, rows):
+@pytest.mark.parametrize("block_bytes", [3000, 1 << 20])
+def test_repeated_passages(spark, docs, rows, monkeypatch, block_bytes):
+    blocks = passage_dedup.with_blocks
+    monkeypatch.setattr(passage_dedup, "with_blocks", lambda frame: blocks(frame, block_bytes))
+    monkeypatch.setattr(passage_dedup, "SAMPLED_DOCUMENTS", 1.0)
+    monkeypatch.setattr(passage_dedup, "SAMPLED_SUFFIXES", 10)
     texts = [(r[0], WORD.findall(r[1] or "")) for r in rows]
     first = earliest(texts, 13)
-    expected = sorted((i, len(own), " ".join(kept_items(i, own, first, 13))) for i, own in texts)
+    expected = []
+    for doc_id, own in texts:
+        kept = kept_items(doc_id, own, first, 13)
+        expected.append((doc_id, len(own), len(own) - len(kept), " ".join(kept)))
     found = passage_dedup.remove_repeated_passages(docs).collect()
-    assert sorted((r.doc_id, r.n_words, r.text) for r in found) == expected
+    assert sorted(tuple(r) for r in found) == sorted(expected)
     assert passage_dedup.remove_repeated_passages(empty(spark)).count() == 0
 
 
+def test_subtree_holds_the_depths_at_which_passages_part():
+    paths = np.array([[2, 1, 1], [1, 5, 9], [1, 5, 7], [2, 1, 1], [1, 6, 0]], np.uint16)
+    order, shared = passage_dedup.build_subtree(paths)
+    assert order.tolist() == [2, 1, 4, 0, 3]
+    assert shared.tolist() == [0, 2, 1, 0, 3]
+    assert passage_dedup.deepest_nodes(paths).tolist() == [3, 1, 0, 3, 2]
+
+
+def test_blocks_are_cut_by_bytes(spark):
+    texts = [(i, "x" * (1000 if 40 <= i < 60 else 10)) for i in range(100)] + [(None, "y"), (5, None)]
+    cut, _ = with_blocks(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), 2000)
+    held = {}
+    for row in cut.collect():
+        held.setdefault(row.block, []).append((row.doc_id, len(row.text or "")))
+    assert sum(map(len, held.values())) == 102
+    assert max(sum(size for _, size in rows) for rows in held.values()) <= 3000
+    ids = [sorted(i for i, _ in rows if i is not None) for _, rows in sorted(held.items())]
+    assert [i for own in ids for i in own] == sorted([*range(100), 5])
+
+
 def test_repeated_bytes_over_several_batches(spark, docs, rows, monkeypatch):
     blocks = byte_spans.with_blocks
     monkeypatch.setattr(byte_spans, "with_blocks", lambda frame: blocks(frame, 4000))

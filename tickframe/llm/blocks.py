@@ -9,22 +9,33 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, functions as F
 
 BLOCK_BYTES = 8 << 20
+BLOCKS_PER_RANGE = 8
 
 
 def with_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` and a whole-number ``block``, and how many blocks there are.
 
-    Blocks hold about ``block_bytes`` of text.  Equal ids share a block.  Rows
-    without an id form a block of their own after all others.
+    A block opens with the first document that begins after a further ``block_bytes`` of
+    text, so it holds at most that much and one more text.  Equal ids share a block.
+    Rows without an id form a block of their own after all others.
     """
-    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first().bytes or 0
-    count = max(1, math.ceil(size / block_bytes))
-    marks = [i / count for i in range(1, count)]
-    bounds = docs.agg(F.percentile_approx("doc_id", marks, max(10_000, 20 * count)).alias("ids")).first().ids if marks else []
-    splits = [-math.inf, *sorted(set(bounds or [0])), math.inf]
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))
+    ranges = max(1, (sizes.agg(F.sum("bytes").alias("bytes")).first().bytes or 0) // (BLOCKS_PER_RANGE * block_bytes))
+
+    def openings(batches):
+        total, last = 0, -1
+        for batch in filter(len, batches):
+            ends = total + np.cumsum(batch["bytes"].to_numpy())
+            block = np.concatenate([[total], ends[:-1]]) // block_bytes
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].filter(pa.array(np.diff(block, prepend=last) > 0))], ["doc_id"])
+            total, last = ends[-1], block[-1]
+
+    ordered = sizes.where("doc_id IS NOT NULL").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
+    bounds = {row.doc_id for row in ordered.mapInArrow(openings, "doc_id long").collect()}
+    splits = [-math.inf, *sorted(bounds or {0}), math.inf]
     cut = Bucketizer(splits=splits, inputCol="order", outputCol="block", handleInvalid="keep")
     numbered = cut.transform(docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("order")))
-    return numbered.select("doc_id", "text", F.col("block").cast("int").alias("block")), len(splits)
+    return numbered.select("doc_id", "text", F.coalesce(F.col("block").cast("int"), F.lit(len(splits) - 1)).alias("block")), len(splits)
 
 
 def in_id_order(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
