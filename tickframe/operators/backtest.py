@@ -4,9 +4,14 @@ A decision made at a row's close earns from the next row on.  Growth is what one
 of money becomes; there are no costs and no interest.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions import last_n, symbol_window
+from tickframe.functions.signals import DEFAULT_TOLERANCE
+
 # Strategy name: signal column, the label to go in on, the label to go out on.
 SIGNAL_STRATEGIES = {"MA": ("ma_signal", "BUY", "SELL"), "RSI": ("rsi_signal", "OVERSOLD", "OVERBOUGHT")}
 
@@ -67,3 +72,38 @@ def sharpe_rotation_backtest(risk: DataFrame, monthly: DataFrame, held=10, warm_
     )
     so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return results.withColumn("growth", F.product(1 + F.col("portfolio_return")).over(so_far))
+
+
+def walk_forward_crossover(clean: DataFrame, lengths=(5, 10, 20, 50, 100, 200), tolerance=DEFAULT_TOLERANCE) -> DataFrame:
+    """Per symbol and year: the pair of moving averages that did best in all earlier years, and how it does this year.
+
+    A pair is in the market while its fast mean is above its slow one.  A row is held if the
+    pair was in after the row before.  Pairs whose past growth differs by no more than the
+    relative ``tolerance`` tie; the smaller lengths win.  Later years change no row.
+    """
+    pairs = list(combinations(sorted(lengths), 2))
+    rows = symbol_window()
+    means = clean.withColumns({f"mean_{n}": F.avg("close_price").over(last_n(n)) for n in lengths})
+    inside = F.array(*((F.col(f"mean_{fast}") - F.col(f"mean_{slow}")) > tolerance for fast, slow in pairs))
+    steps = means.withColumn("inside", inside).select(
+        "symbol",
+        F.year("trade_date").alias("year"),
+        F.lag("inside").over(rows).alias("held"),
+        (F.col("close_price") / F.lag("close_price").over(rows)).alias("step"),
+    )
+    growth = [F.coalesce(F.product(F.when(F.col("held")[i], F.col("step"))), F.lit(1.0)).alias(f"growth_{i}") for i in range(len(pairs))]
+    years = steps.groupBy("symbol", "year").agg(*growth, F.coalesce(F.product("step"), F.lit(1.0)).alias("hold_growth"))
+    earlier = Window.partitionBy("symbol").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    results = [
+        F.struct(
+            F.lit(fast).alias("fast"),
+            F.lit(slow).alias("slow"),
+            F.product(f"growth_{i}").over(earlier).alias("past_growth"),
+            F.col(f"growth_{i}").alias("year_growth"),
+        )
+        for i, (fast, slow) in enumerate(pairs)
+    ]
+    tested = years.select("symbol", "year", "hold_growth", F.array(*results).alias("pairs"))
+    tested = tested.withColumn("best", F.array_max(F.transform("pairs", lambda pair: pair["past_growth"]))).where("best IS NOT NULL")
+    chosen = F.filter("pairs", lambda pair: pair["past_growth"] >= F.col("best") * (1 - tolerance))[0]
+    return tested.withColumn("chosen", chosen).select("symbol", "year", "chosen.*", "hold_growth")

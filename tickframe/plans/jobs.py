@@ -25,6 +25,7 @@ from tickframe.operators import (
     reports,
     revisions,
     risk,
+    signal_audit,
     summaries,
     tail_risk,
 )
@@ -295,6 +296,16 @@ def sharpe_rotation_backtest_job(spark, root):
     return backtest.sharpe_rotation_backtest(trailing, history.monthly_symbol_returns(bars))
 
 
+def walk_forward_crossover_job(spark, root):
+    """Moving-average lengths chosen on past years only, measured on the year that follows."""
+    return backtest.walk_forward_crossover(load_clean(spark, root))
+
+
+def published_signal_audit_job(spark, root):
+    """Signals known on each evening next to those after late and corrected deliveries."""
+    return signal_audit.published_signal_audit(load_clean(spark, root), tables.read_bar_revisions(spark, root))
+
+
 def min_variance_weights_job(spark, root):
     """Weights over symbols with the least variance of the portfolio's daily return."""
     from tickframe.operators.allocation import min_variance_weights
