@@ -558,3 +558,16 @@ def streaming_daily_totals_job(spark, root):
 
     folder = job_folder(spark, f"stream_totals_{STATE_VERSION}", root)
     return run_daily_totals(spark, tables.table_path(root, "bar_revisions"), folder)
+
+
+def live_signal_board_job(spark, root):
+    """Each symbol's latest indicators and signals, updated as deliveries stream in.
+
+    Staged bars that change start a new board.
+    """
+    from tickframe.plans.incremental import files_version
+    from tickframe.streaming.bar_ingest import STATE_VERSION
+    from tickframe.streaming.signal_board import run_signal_board
+
+    folder = f"{job_folder(spark, f'signal_board_{STATE_VERSION}', root)}/{files_version(tables.read_raw_bars(spark, root))}"
+    return run_signal_board(spark, tables.table_path(root, "bar_revisions"), folder, load_clean(spark, root))

@@ -16,6 +16,8 @@ Spark's file source reads a path once.  If a file that was read has since been r
 removed, the stream therefore starts afresh in a new folder, over the files as they are now.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ BAR_STATE = """symbol STRING, trade_date DATE, revision_ids ARRAY<BIGINT>,
 DAILY_TOTALS = "trade_date DATE, stocks_traded BIGINT, total_volume BIGINT, avg_close DOUBLE"
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, empty before the first batch."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
@@ -73,7 +75,7 @@ def _daily_totals(bars: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(folder: str, with_totals: bool):
+def _batch_writer(folder: str, with_totals: bool, on_bars: Callable[[DataFrame, str], None] | None):
     bars_path, totals_path = f"{folder}/bars", f"{folder}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -84,12 +86,14 @@ def _batch_writer(folder: str, with_totals: bool):
             return
         day = F.col("trade_date")
         touched = F.when(day.isNull(), None in dates).otherwise(day.isin([d for d in dates if d is not None]))
-        before = _stored(spark, bars_path, BAR_STATE).where(touched)
+        before = stored_table(spark, bars_path, BAR_STATE).where(touched)
         replace_partitions(_merged(before.unionByName(_latest_per_key(batch))), bars_path, "trade_date")
         if with_totals:
-            fresh = _daily_totals(_bars_from_state(_stored(spark, bars_path, BAR_STATE).where(touched)))
-            others = _stored(spark, totals_path, DAILY_TOTALS).where(~touched)
+            fresh = _daily_totals(_bars_from_state(stored_table(spark, bars_path, BAR_STATE).where(touched)))
+            others = stored_table(spark, totals_path, DAILY_TOTALS).where(~touched)
             replace_partitions(others.unionByName(fresh), totals_path)
+        if on_bars:
+            on_bars(batch, folder)
 
     return write
 
@@ -102,12 +106,14 @@ def start_bar_ingest(
     max_files_per_trigger: int | None = None,
     with_totals: bool = True,
     available_now: bool = True,
+    on_bars: Callable[[DataFrame, str], None] | None = None,
 ):
     """Start the ingestion stream over ``source_dir`` (files matching ``file_pattern``, in any sub-folder).
 
     Checkpoint and tables live under ``folder``.  Returns the
     ``StreamingQuery``; with ``available_now`` it processes what has landed
-    and stops.
+    and stops.  ``on_bars`` is called with each micro-batch and ``folder`` once its
+    bars are in place; it must bear being repeated.
     """
     finish_replacement(spark, f"{folder}/bars", "trade_date")
     finish_replacement(spark, f"{folder}/totals")
@@ -121,7 +127,7 @@ def start_bar_ingest(
     stream = reader.parquet(source_dir)
     writer = (
         stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(_batch_writer(folder, with_totals))
+        .foreachBatch(_batch_writer(folder, with_totals, on_bars))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -129,12 +135,12 @@ def start_bar_ingest(
 
 def current_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The current bar of every symbol-day with a usable delivery."""
-    return _bars_from_state(_stored(spark, f"{folder}/bars", BAR_STATE))
+    return _bars_from_state(stored_table(spark, f"{folder}/bars", BAR_STATE))
 
 
 def current_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The current totals of every trade date with at least one current bar."""
-    return _stored(spark, f"{folder}/totals", DAILY_TOTALS)
+    return stored_table(spark, f"{folder}/totals", DAILY_TOTALS)
 
 
 def _stream_path(spark: SparkSession, source: str) -> str:
@@ -160,7 +166,7 @@ def _state_folder(spark: SparkSession, source: str, folder: str) -> str:
     """
     table = spark.read.schema(schemas.BAR_REVISIONS).option("recursiveFileLookup", True).parquet(source)
     now = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    noted = _stored(spark, f"{folder}/files", FILES)
+    noted = stored_table(spark, f"{folder}/files", FILES)
     last = noted.agg(F.max("attempt")).first()[0] or 0
     known = noted.where(F.col("attempt") == last).drop("attempt")
     attempt = last if known.subtract(now).isEmpty() else last + 1
@@ -170,17 +176,20 @@ def _state_folder(spark: SparkSession, source: str, folder: str) -> str:
     return f"{folder}/{attempt}"
 
 
-def _run(spark: SparkSession, source: str, folder: str, with_totals: bool) -> str:
+def process_landed(
+    spark: SparkSession, source: str, folder: str, with_totals: bool = False, on_bars: Callable[[DataFrame, str], None] | None = None
+) -> str:
+    """Process every delivery that has landed at ``source``; returns the folder that holds the stream's tables."""
     state = _state_folder(spark, source, folder)
-    start_bar_ingest(spark, _stream_path(spark, source), folder=state, with_totals=with_totals).awaitTermination()
+    start_bar_ingest(spark, _stream_path(spark, source), folder=state, with_totals=with_totals, on_bars=on_bars).awaitTermination()
     return state
 
 
 def run_bar_ingest(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Process every delivery that has landed at ``source`` and return the current bars."""
-    return current_bars(spark, _run(spark, source, folder, with_totals=False))
+    return current_bars(spark, process_landed(spark, source, folder, with_totals=False))
 
 
 def run_daily_totals(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Process every delivery that has landed at ``source`` and return the current daily totals."""
-    return current_daily_totals(spark, _run(spark, source, folder, with_totals=True))
+    return current_daily_totals(spark, process_landed(spark, source, folder, with_totals=True))
