@@ -42,8 +42,13 @@ def read_technical_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def symbol_metadata(clean: DataFrame) -> DataFrame:
-    """Each symbol's company name, sector and industry: the least value where its bars disagree."""
-    return clean.groupBy("symbol").agg(*(F.min(name).alias(name) for name in ("company_name", "sector", "industry")))
+    """Each symbol's company name, sector and industry: the least value where its bars disagree.
+
+    Repeats go first: they fold in a hash table, while the least of a text needs all its rows sorted.
+    Dealing the rest out anew keeps Spark from merging the two steps.
+    """
+    texts = ["company_name", "sector", "industry"]
+    return clean.select("symbol", *texts).distinct().repartition("symbol").groupBy("symbol").agg(*(F.min(name).alias(name) for name in texts))
 
 
 def merged_clean_bars(clean: DataFrame, revisions: DataFrame, metadata: DataFrame) -> DataFrame:
