@@ -19,3 +19,12 @@ def plan(table):
 
 def test_repeated_company_texts_fold_before_they_are_sorted(spark):
     assert "HashAggregate(keys=[symbol" in plan(incremental.symbol_metadata(closes_frame(spark, "A", [1.0, 2.0])))
+
+
+def test_pairs_are_computed_from_one_row_per_symbol():
+    days, falling = list(range(30)), [-float(i % 7) for i in range(30)]
+    rows = {"industry": ["I"] * 2, "symbol": ["b", "a"], "days": [days, days[::-1]], "returns": [falling, [-x for x in falling[::-1]]]}
+    group = pa.table(rows | {"_b": [0, 1], "_bi": [0, 0], "_bj": [1, 1]})
+    (pair,) = correlation._pair_stats(group, 20).to_pylist()
+    assert (pair["symbol_a"], pair["symbol_b"], pair["n_common_dates"]) == ("a", "b", 30)
+    assert pair["correlation"] == pytest.approx(-1)
