@@ -28,3 +28,13 @@ def test_pairs_are_computed_from_one_row_per_symbol():
     (pair,) = correlation._pair_stats(group, 20).to_pylist()
     assert (pair["symbol_a"], pair["symbol_b"], pair["n_common_dates"]) == ("a", "b", 30)
     assert pair["correlation"] == pytest.approx(-1)
+
+
+def test_covariance_product_does_not_depend_on_how_the_series_are_dealt_out(spark):
+    draw = np.random.default_rng(3).normal(0, 1, (5, 40))
+    draw -= draw.mean(axis=1, keepdims=True)
+    series = spark.createDataFrame([(i, list(range(40)), own.tolist()) for i, own in enumerate(draw)], "place int, days array<int>, values array<double>")
+    vector = np.arange(5.0)
+    for parts in (1, 4):
+        got = allocation.covariance_product(series.repartition(parts), 5)(vector)
+        assert got.tolist() == pytest.approx((np.cov(draw) @ vector).tolist())
