@@ -38,3 +38,9 @@ def test_covariance_product_does_not_depend_on_how_the_series_are_dealt_out(spar
     for parts in (1, 4):
         got = allocation.covariance_product(series.repartition(parts), 5)(vector)
         assert got.tolist() == pytest.approx((np.cov(draw) @ vector).tolist())
+
+
+def test_technical_table_is_stored_where_it_was_computed(spark, scratch):
+    rows = spark.range(0, 2, 1, 2).selectExpr("cast(id as string) AS symbol", "date'2024-01-02' AS trade_date")
+    incremental.write_technical_store(rows, f"{scratch}/store")
+    assert len(list(Path(scratch, "store/year=2024").glob("*.parquet"))) == 2

@@ -33,8 +33,11 @@ def with_year(technical: DataFrame) -> DataFrame:
 
 
 def write_technical_store(technical: DataFrame, path: str) -> None:
-    """Store the technical table by year, replacing all earlier content."""
-    with_year(technical).hint("rebalance", F.col("year")).write.mode("overwrite").partitionBy("year").parquet(path)
+    """Store the technical table by year, replacing all earlier content.
+
+    Each task writes its symbols' years as they come, so the wide rows are not shuffled once more.
+    """
+    with_year(technical).write.mode("overwrite").partitionBy("year").parquet(path)
 
 
 def read_technical_store(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +105,8 @@ def apply_revisions(spark: SparkSession, store: str, revisions: DataFrame, metad
     each symbol's company name, sector and industry.
     """
     stored = spark.read.parquet(store)
-    spans = affected_spans(stored, latest_usable_revisions(revisions))
+    # Two dates per changed symbol go to every task, so that the stored history stays where it is.
+    spans = F.broadcast(sinks.store_table(affected_spans(stored, latest_usable_revisions(revisions)), f"{store}-spans"))
     fresh = with_year(recomputed_rows(stored, revisions, spans, metadata))
     # Few values: the calendar bounds them.
     years = [r.year for r in spans.select(F.explode(F.sequence(F.year("first_change"), F.year("last_reached"))).alias("year")).distinct().collect()]
