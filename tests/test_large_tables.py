@@ -44,3 +44,8 @@ def test_technical_table_is_stored_where_it_was_computed(spark, scratch):
     rows = spark.range(0, 2, 1, 2).selectExpr("cast(id as string) AS symbol", "date'2024-01-02' AS trade_date")
     incremental.write_technical_store(rows, f"{scratch}/store")
     assert len(list(Path(scratch, "store/year=2024").glob("*.parquet"))) == 2
+
+
+def test_candles_need_no_sorted_bars(spark):
+    candles = summaries.price_candles(closes_frame(spark, "A", [1.0, 2.0]))
+    assert "SortAggregate" not in plan(candles) and candles.where("period = 'year'").first().close_price == 2.0

@@ -15,20 +15,28 @@ def price_candles(clean: DataFrame, periods=PERIODS) -> DataFrame:
     """Per symbol and calendar period: first open, highest and lowest price, last close, total volume and bars.
 
     Prices that are NULL, NaN or not positive do not count.  Where a date repeats, its
-    highest open or close is taken.
+    highest open or close is taken.  A symbol's bars are brought together once and reduced to
+    one row per day; with one row per day, plain numbers tell the first open and the last close.
     """
     starts = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("trade_date", p).alias("period_start")) for p in periods))
     prices = {name: F.when(usable_positive(name), F.col(name)) for name in ("open_price", "high_price", "low_price", "close_price")}
-    rows = clean.select("symbol", "trade_date", "volume", *(price.alias(name) for name, price in prices.items()), F.inline(starts))
-    first = F.min(F.when(F.col("open_price").isNotNull(), F.struct("trade_date", (-F.col("open_price")).alias("down"))))
-    return rows.groupBy("symbol", "period", "period_start").agg(
-        (-first["down"]).alias("open_price"),
+    bars = clean.select("symbol", "trade_date", "volume", *(price.alias(name) for name, price in prices.items()))
+    days = bars.repartition("symbol").groupBy("symbol", "trade_date").agg(
+        F.max("open_price").alias("open_price"),
         F.max(F.greatest(*prices)).alias("high_price"),
         F.min(F.least(*prices)).alias("low_price"),
-        F.max(F.struct("trade_date", "close_price"))["close_price"].alias("close_price"),
-        F.sum("volume").cast("bigint").alias("volume"),
+        F.max("close_price").alias("close_price"),
+        F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("n_bars"),
     )
+    return days.select("*", F.inline(starts)).groupBy("symbol", "period", "period_start").agg(
+        F.min_by("open_price", F.when(F.col("open_price").isNotNull(), F.col("trade_date"))).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "trade_date").alias("close_price"),
+        F.sum("volume").cast("bigint").alias("volume"),
+        F.sum("n_bars").alias("n_bars"),
+    )
 
 
 def performance_summary(clean: DataFrame) -> DataFrame:
