@@ -49,3 +49,10 @@ def test_technical_table_is_stored_where_it_was_computed(spark, scratch):
 def test_candles_need_no_sorted_bars(spark):
     candles = summaries.price_candles(closes_frame(spark, "A", [1.0, 2.0]))
     assert "SortAggregate" not in plan(candles) and candles.where("period = 'year'").first().close_price == 2.0
+
+
+def test_csv_parts_are_small_enough_to_be_read_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 3)
+    sinks.write_csv_table(spark.range(0, 10, 1, 1), f"{scratch}/rows")
+    assert len(list(Path(scratch, "rows").glob("*.csv"))) == 4
+    assert sinks.read_csv_table(spark, f"{scratch}/rows", "id long").count() == 10

@@ -40,6 +40,10 @@ CSV_OPTIONS = {
 DISTINCT_NULL = "\\N"
 
 
+# A quoted field may hold line breaks, so one task has to read a CSV file whole.
+ROWS_PER_FILE = 500_000
+
+
 def _csv_options(mode: str, null_value=None):
     opts = {k: v for k, v in CSV_OPTIONS.items() if v is not None}
     if null_value is not None:
@@ -62,8 +66,9 @@ def write_csv_table(
     ``sort_by`` orders the rows.  With ``single_file`` the rows are range
     partitioned into one task and written as one part file; otherwise the
     output is range partitioned on the sort key so every part file is sorted
-    and the parts are in key order.  ``null_value`` (e.g. :data:`DISTINCT_NULL`)
-    writes NULL as a token so empty strings and NULL read back distinct.
+    and the parts are in key order; no part has more than :data:`ROWS_PER_FILE`
+    rows.  ``null_value`` (e.g. :data:`DISTINCT_NULL`) writes NULL as
+    a token so empty strings and NULL read back distinct.
     """
     out = df
     if single_file:
@@ -72,7 +77,8 @@ def write_csv_table(
             out = out.sortWithinPartitions(*sort_by)
     elif sort_by:
         out = out.orderBy(*sort_by)
-    out.write.mode("overwrite").options(**_csv_options("write", null_value)).csv(path)
+    most = 0 if single_file else ROWS_PER_FILE
+    out.write.mode("overwrite").options(**_csv_options("write", null_value)).option("maxRecordsPerFile", most).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema, null_value=None) -> DataFrame:
