@@ -46,6 +46,14 @@ def test_technical_table_is_stored_where_it_was_computed(spark, scratch):
     assert len(list(Path(scratch, "store/year=2024").glob("*.parquet"))) == 2
 
 
+def test_wide_matrix_is_made_by_several_tasks_in_date_order(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "COLUMNS_PER_TASK", 1)
+    days = [dt.date(2024, 1, day) for day in range(1, 21)]
+    long = spark.createDataFrame([(day, symbol, 1.0) for day in reversed(days) for symbol in "ab"], "date date, symbol string, close double")
+    parts = [[row.date for row in part] for part in matrix.close_matrix_wide(long, ["a", "b"]).sortWithinPartitions("date").rdd.glom().collect()]
+    assert len(parts) == 2 and all(parts) and sum(parts, []) == days
+
+
 def test_candles_need_no_sorted_bars(spark):
     candles = summaries.price_candles(closes_frame(spark, "A", [1.0, 2.0]))
     assert "SortAggregate" not in plan(candles) and candles.where("period = 'year'").first().close_price == 2.0
