@@ -1,14 +1,16 @@
 """Plans and files whose tasks stay small when the tables grow, on invented prices."""
 
 import datetime as dt
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import closes_frame
-from tickframe.operators import allocation, correlation, matrix, summaries
+from tickframe.operators import allocation, attribution, clean, correlation, matrix, summaries
 from tickframe.plans import incremental
 from tickframe.sources import sinks
 
@@ -64,3 +66,11 @@ def test_csv_parts_are_small_enough_to_be_read_whole(spark, scratch, monkeypatch
     sinks.write_csv_table(spark.range(0, 10, 1, 1), f"{scratch}/rows")
     assert len(list(Path(scratch, "rows").glob("*.csv"))) == 4
     assert sinks.read_csv_table(spark, f"{scratch}/rows", "id long").count() == 10
+
+
+def test_contributions_fold_to_months_before_they_are_shuffled(spark):
+    bars = clean.with_bar_measures(closes_frame(spark, "A", [1.0, 2.0, 3.0] * 20)).withColumn("daily_return", F.lit(0.5))
+    table = attribution.symbol_return_contribution(bars.unionByName(bars))
+    assert "partial_bit_or" in plan(table) and not re.search(r"keys=\[symbol#\d+, trade_date", plan(table))
+    row = table.first()
+    assert (row.n_days, row.contribution, row.share_positive) == (60, pytest.approx(30.0), 1.0)

@@ -5,7 +5,7 @@ expressions, so it stays inside whole-stage code generation.
 """
 
 from tickframe.functions.columns import as_col, nan_to_null, ratio, usable_positive
-from tickframe.functions.dates import parse_iso_date, is_iso_date
+from tickframe.functions.dates import days_seen, parse_iso_date, is_iso_date
 from tickframe.functions.signals import (
     ma_signal,
     performance_category,
@@ -22,6 +22,7 @@ __all__ = [
     "usable_positive",
     "parse_iso_date",
     "is_iso_date",
+    "days_seen",
     "ma_signal",
     "rsi_signal",
     "trend_signal",
