@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import closes_frame
-from tickframe.operators import allocation, attribution, clean, correlation, matrix, summaries
+from tickframe.operators import allocation, attribution, clean, correlation, matrix, splits, summaries
 from tickframe.plans import incremental
 from tickframe.sources import sinks
 
@@ -74,3 +74,10 @@ def test_contributions_fold_to_months_before_they_are_shuffled(spark):
     assert "partial_bit_or" in plan(table) and not re.search(r"keys=\[symbol#\d+, trade_date", plan(table))
     row = table.first()
     assert (row.n_days, row.contribution, row.share_positive) == (60, pytest.approx(30.0), 1.0)
+
+
+def test_split_search_sorts_each_bar_once_and_hashes_none(spark):
+    bars = closes_frame(spark, "A", [8.0, 8.0, 4.0, 4.0])
+    found = splits.detect_splits(bars.unionByName(bars.withColumn("close_price", F.col("close_price") - 1)))
+    assert "HashAggregate" not in plan(found) and plan(found).count("Sort [") == 1
+    assert [(row.ratio, row.previous_close, row.close) for row in found.collect()] == [(2.0, 8.0, 4.0)]

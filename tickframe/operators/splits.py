@@ -53,9 +53,13 @@ def detect_splits(closes: DataFrame, known=KNOWN_RATIOS, tolerance=0.1) -> DataF
 
     ``closes`` has ``symbol``, ``trade_date`` and ``close_price``; of several closes on a
     date the highest counts.  A jump and its inverse on neighbouring dates are a bad price.
+    One sort serves both the choice of the highest close and the look at neighbouring dates.
     """
-    days = closes.groupBy("symbol", "trade_date").agg(F.max("close_price").alias("close"))
     order = Window.partitionBy("symbol").orderBy("trade_date")
+    date = F.struct("trade_date")
+    highest_first = Window.partitionBy("symbol").orderBy("trade_date", F.desc("close_price"))
+    days = closes.select("symbol", "trade_date", F.col("close_price").alias("close"), F.lag(date).over(highest_first).alias("_before"))
+    days = days.where(~F.col("_before").eqNullSafe(date)).drop("_before")
     jumps = days.withColumn("previous_close", F.lag("close").over(order)).withColumn("jump", F.col("previous_close") / F.col("close"))
     found = jumps.withColumn("ratio", matched_ratio(F.col("jump"), known, tolerance))
 
