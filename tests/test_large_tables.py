@@ -7,10 +7,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import closes_frame
-from tickframe.operators import allocation, attribution, clean, correlation, matrix, splits, summaries
+from tickframe.operators import allocation, attribution, clean, correlation, history, matrix, splits, summaries
 from tickframe.plans import incremental
 from tickframe.sources import sinks
 
@@ -76,6 +77,17 @@ def test_contributions_fold_to_months_before_they_are_shuffled(spark):
     assert (row.n_days, row.contribution, row.share_positive) == (60, pytest.approx(30.0), 1.0)
 
 
+def test_latest_dates_neither_sort_nor_shuffle_the_rows(spark):
+    rows = [(key, dt.date(2024, 1, 30) + dt.timedelta(days=i), i) for key in ("a", None) for i in range(40)]
+    rows += [("b", dt.date(2024, 1, 31), 0), ("b", None, 1), ("a", None, 1)]
+    table = spark.createDataFrame(rows + rows, "key string, day date, i int")
+    for n in (1, 9, 10, 38, 39, 40, 41):
+        latest = history.latest_dates(table, n, key="key", date="day")
+        ranked = table.withColumn("_rank", F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("day"))))
+        assert sorted(map(str, latest.collect())) == sorted(map(str, ranked.where(F.col("_rank") <= n).drop("_rank").collect()))
+    assert "dense_rank" not in plan(latest)
+
+
 def test_split_search_sorts_each_bar_once_and_hashes_none(spark):
     bars = closes_frame(spark, "A", [8.0, 8.0, 4.0, 4.0])
     found = splits.detect_splits(bars.unionByName(bars.withColumn("close_price", F.col("close_price") - 1)))

@@ -8,7 +8,7 @@ table with a known bound and is broadcast where it is joined back to bars.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions import symbol_window
+from tickframe.functions import days_seen, symbol_window
 
 _RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
@@ -185,7 +185,18 @@ def forward_filled_closes(clean: DataFrame) -> DataFrame:
 def latest_dates(df: DataFrame, n: int, key="symbol", date="trade_date") -> DataFrame:
     """Rows of each key on its latest n distinct dates (all rows of those dates kept).
 
-    ``dense_rank`` over the key's dates, descending, filtered to ``<= n``.
+    Each key's n-th latest date is found from one row per month, then broadcast, one
+    row per key, so the rows themselves are neither sorted nor shuffled.
     """
-    w = Window.partitionBy(key).orderBy(F.col(date).desc())
-    return df.withColumn("_drank", F.dense_rank().over(w)).where(F.col("_drank") <= n).drop("_drank")
+    months = df.where(F.col(date).isNotNull()).groupBy(F.col(key).alias("_key"), F.trunc(date, "month").alias("_month"))
+    days = months.agg(days_seen(date).alias("_days")).withColumn("_n", F.bit_count("_days"))
+    later = F.sum("_n").over(Window.partitionBy("_key").orderBy(F.desc("_month"))) - F.col("_n")
+    reached = days.withColumn("_left", (F.lit(n) - later).cast("int")).where(F.col("_left").between(1, F.col("_n")))
+    downward = F.filter(F.sequence(F.lit(31), F.lit(1)), lambda day: F.getbit("_days", day) == 1)
+    first = reached.select("_key", F.date_add("_month", F.get(downward, F.col("_left") - 1) - 1).alias("_first"))
+    # A key with fewer than n dates has no such row and keeps all its rows.
+    return (
+        df.join(F.broadcast(first), F.col(key).eqNullSafe(F.col("_key")), "left")
+        .where(F.col("_first").isNull() | (F.col(date) >= F.col("_first")))
+        .select(*df.columns)
+    )
