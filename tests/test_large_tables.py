@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.builders import closes_frame
 from tickframe.operators import allocation, attribution, clean, correlation, history, matrix, splits, summaries
@@ -93,3 +94,10 @@ def test_split_search_sorts_each_bar_once_and_hashes_none(spark):
     found = splits.detect_splits(bars.unionByName(bars.withColumn("close_price", F.col("close_price") - 1)))
     assert "HashAggregate" not in plan(found) and plan(found).count("Sort [") == 1
     assert [(row.ratio, row.previous_close, row.close) for row in found.collect()] == [(2.0, 8.0, 4.0)]
+
+
+def test_a_matrix_may_have_more_columns_than_the_reader_takes_by_default(spark, scratch):
+    names = [f"c{i}" for i in range(20_500)]
+    spark.createDataFrame([(",".join(names),), (",".join(["1.5"] * len(names)),)], "value string").coalesce(1).write.text(f"{scratch}/wide")
+    wide = sinks.read_csv_by_position(spark, f"{scratch}/wide", T.StructType([T.StructField(name, T.DoubleType()) for name in names]))
+    assert wide.select("c20499").collect() == [(1.5,)]
