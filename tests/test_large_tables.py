@@ -11,9 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.builders import closes_frame
+from tests.builders import closes_frame, raw_frame
 from tickframe.operators import allocation, attribution, clean, correlation, history, matrix, splits, summaries
-from tickframe.plans import incremental
+from tickframe.plans import dashboard, incremental
 from tickframe.sources import sinks
 
 
@@ -101,3 +101,20 @@ def test_a_matrix_may_have_more_columns_than_the_reader_takes_by_default(spark,
     spark.createDataFrame([(",".join(names),), (",".join(["1.5"] * len(names)),)], "value string").coalesce(1).write.text(f"{scratch}/wide")
     wide = sinks.read_csv_by_position(spark, f"{scratch}/wide", T.StructType([T.StructField(name, T.DoubleType()) for name in names]))
     assert wide.select("c20499").collect() == [(1.5,)]
+
+
+def test_published_bars_are_shuffled_once_and_kept_once(spark, scratch, monkeypatch):
+    plans = {}
+
+    def write(table, path, sort_by, single_file):
+        plans[Path(path).name] = plan(table.orderBy(*sort_by))
+        return sinks.write_csv_table(table, path, sort_by, single_file)
+
+    monkeypatch.setattr(dashboard, "write_csv_table", write)
+    # Invented names that a CSV file has to quote.
+    names = ["A", "a,b", 'q"', '"', "two\nlines", "\\", "#1", " x "]
+    raw = raw_frame(spark, [(f"2024-01-0{day}", 1.0, 2.0, 0.5, 1.5, 10.0, name) for day in (3, 2) for name in names])
+    rows = {row.dataset: row.row_count for row in dashboard.export_dashboard_tables(spark, raw, scratch).collect()}
+    assert rows == {"stock_technical_data": 16, "portfolio_performance": 2, "risk_metrics": 8, "daily_market_summary": 2}
+    assert sorted(path.name for path in Path(scratch).iterdir()) == sorted(dashboard.DATASETS)
+    assert plans["stock_technical_data"].count("Exchange") == 1 and plans["stock_technical_data"].count("Sort [") == 1
