@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tickframe.llm import (
     byte_spans,
+    components,
     labelled,
     line_dedup,
     mixing,
@@ -26,6 +28,7 @@ from tickframe.llm import (
     vector_search,
 )
 from tickframe.llm.blocks import with_blocks
+from tickframe.llm.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, line_hash string, size string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -261,6 +264,32 @@ def test_classifiers_on_unseen_texts():
     assert ((model.score(pa.array([*noisy[150:], ""]))[:-1] >= 0.5) == 1 - labels[150:]).mean() >= 0.9
 
 
+def test_training_holds_its_table_once():
+    # Invented texts.
+    texts = pa.chunked_array([pa.array(["a good text", "a poor text", ""])])
+    tracemalloc.start()
+    quality_model.train(texts, np.array([1, 0, 0]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 1.5 * 4 * quality_model.DIMENSIONS * quality_model.PAIR_ROWS
+
+
+def test_components_compute_each_join_once_for_both_ends(spark, monkeypatch):
+    plans = []
+
+    def store(frame, name):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame, name)
+
+    monkeypatch.setattr(components, "materialize", store)
+    # A chain, a hub with equal edges, and an edge of a node with itself.
+    pairs = [(i, i + 1) for i in range(1, 9)] + [(20, i) for i in (30, 31, 32, 30)] + [(25, 20), (40, 40)]
+    found = components.connected_components(spark.createDataFrame(pairs, "a long, b long"))
+    assert {tuple(row) for row in found.collect()} == {(i, 1) for i in range(2, 10)} | {(i, 20) for i in (25, 30, 31, 32)}
+    # The first join feeds both the smallest neighbours and the second join.
+    assert all(len(re.findall(r"Join \[", plan)) <= 3 for plan in plans)
+
+
 def test_nearest_vectors_recall(spark):
     points = np.random.default_rng(3).normal(size=(1500, 16)).astype(np.float32)
     points[1000:1100] = points[0]

@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         tied = edges.join(least, "a")
-        edges = tied.select(F.col("b").alias("a"), F.col("least").alias("b")).union(tied.select("a", F.col("least").alias("b")))
+        # Both ends come from one pass over the join; a union of two selections would compute it twice.
+        edges = tied.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         edges = materialize(edges.where("a != b").distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
         if now == before:
